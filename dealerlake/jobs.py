@@ -36,9 +36,9 @@ def _write_split(spark: SparkSession, source_dir: str, inputs: list[str], name:
     """Write typed rows and quarantined rows in one pass; return the typed rows."""
     store = _job_store(spark, source_dir, inputs)
     if "reasons" in df.columns:
-        marked = df.withColumn("accepted", F.size("reasons") == 0)
-        written = store.write(name, marked, partition_by=["accepted"])
-        return written.where(F.col("accepted")).select(*out_cols)
+        marked = df.withColumn("status", F.when(F.size("reasons") == 0, "accepted").otherwise("quarantined"))
+        written = store.write(name, marked, partition_by=["status"])
+        return written.where(F.col("status") == "accepted").select(*out_cols)
     return store.write(name, df).select(*out_cols)
 
 

@@ -3,7 +3,7 @@
 Every function is ``DataFrame -> DataFrame`` and runs as one narrow stage of
 built-in expressions (no shuffle, no Python per row). Rows that fail a domain
 rule are not dropped silently: they keep a ``reasons`` array, and the writer
-stores accepted and quarantined rows in one pass, split by the ``accepted``
+stores accepted and quarantined rows in one pass, split by a ``status``
 partition column.
 """
 
