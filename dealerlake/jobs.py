@@ -18,7 +18,9 @@ from dealerlake.plans import views as V
 from dealerlake.plans.warehouse import (
     LOAD_SOURCES, Warehouse, brand_co2_average as _brand_co2_average, built_warehouse, car_rules,
 )
+from dealerlake.operators import changes as CH
 from dealerlake.operators import constraints as C
+from dealerlake.plans import feed as FD
 from dealerlake.sources.raw import read_table, table_path
 from dealerlake.storage import TableStore, input_signature, shared_root
 
@@ -196,3 +198,66 @@ def adhoc_sql(spark: SparkSession, source_dir: str) -> DataFrame:
 def eco_facet_filter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Example chart filter: women who are single or married, with eco values."""
     return V.eco_facet_filter(_wh(spark, source_dir), ["F"], ["single", "married"])
+
+
+# --- the change feed ----------------------------------------------------------------------
+
+def _routed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CH.route_changes(read_table(spark, source_dir, "change_messages"))
+
+
+def route_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid messages, written partitioned by table; invalid ones dead-lettered with reasons."""
+    store = _job_store(spark, source_dir, ["change_messages"])
+    routed = store.write("routed_messages", _routed(spark, source_dir))
+    store.write("dead_letters", routed.where(F.size("reasons") > 0))
+    valid = routed.where(F.size("reasons") == 0).drop("reasons")
+    return store.write("change_log", valid, partition_by=["target_table"]).select(
+        "seq", "target_table", "mode", "key_columns", "body")
+
+
+def apply_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feed applied to an empty warehouse; the resulting customer table."""
+    store = _job_store(spark, source_dir, ["change_messages"])
+    wh = Warehouse(TableStore(spark, f"{store.root}/feed_warehouse"))
+    return FD.apply_feed(wh, _routed(spark, source_dir)).select(*FD.CUSTOMER_OUT)
+
+
+def upsert_with_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = _job_store(spark, source_dir, ["change_messages"])
+    wh = Warehouse(TableStore(spark, f"{store.root}/lookup_warehouse"))
+    return FD.upsert_with_lookup(wh, _routed(spark, source_dir))
+
+
+def retry_rejected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer messages still waiting for their registration when the feed ends."""
+    store = _job_store(spark, source_dir, ["change_messages"])
+    failing = FD.retry_rejected(_routed(spark, source_dir))
+    return store.write("customer_dead_letters", failing)
+
+
+def emit_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registration rows published as upsert messages, skipping unchanged repeats.
+
+    The messages are appended to the change log first; the per-plate ledger of
+    fingerprints advances only after that write.
+    """
+    store = _job_store(spark, source_dir, ["registration_file_rows"])
+    rows = cl.clean_registrations(read_table(spark, source_dir, "registration_file_rows"))
+    ledger = store.read("publish_ledger") if store.has("publish_ledger") else None
+    emitted = FD.emit_changes(rows, ledger)
+    written = store.write("published_messages", emitted)
+    latest = written.groupBy("_k").agg(F.max_by("_fp", "seq").alias("_fp"))
+    if ledger is not None:
+        latest = ledger.join(latest, "_k", "left_anti").unionByName(latest)
+    store.write("publish_ledger", latest)
+    return written.select("seq", "target_table", "table_pk", "op", "body", "fingerprint")
+
+
+def refresh_brand_co2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loaded catalog after the feed's CO2 messages, cars of touched brands recomputed."""
+    wh = _wh(spark, source_dir)
+    store = _job_store(spark, source_dir, LOAD_SOURCES + ["change_messages"])
+    out = Warehouse(TableStore(spark, f"{store.root}/co2_refresh"))
+    cars = FD.refresh_co2_from_feed(wh, _routed(spark, source_dir), out)
+    return cars.select(*FD.CAR_KEY, "bonus_malus", "co2_emissions", "energy_cost")
