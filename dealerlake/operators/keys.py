@@ -108,3 +108,28 @@ def merge_latest(
     kept = merged.where(F.col(id_col).isNotNull()).drop(first)
     fresh = assign_ids(merged.where(F.col(id_col).isNull()).drop(id_col), first, id_col, start).drop(first)
     return kept.unionByName(fresh.select(*out_cols))
+
+
+def update_by_key(target: DataFrame, patch: DataFrame, key: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Patch ``cols`` of existing rows from ``patch`` (one row per key); never inserts."""
+    p = patch.select(*key, *[F.col(c).alias(f"_patch_{c}") for c in cols]).withColumn("_hit", F.lit(True))
+    joined = target.join(p, list(key), "left")
+    out = joined.select(
+        *[
+            F.when(F.col("_hit"), F.col(f"_patch_{c}")).otherwise(F.col(c)).alias(c) if c in cols else F.col(c)
+            for c in target.columns
+        ]
+    )
+    return out
+
+
+def delete_by_key(target: DataFrame, deletes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of ``target`` whose key is not in ``deletes`` (NULL parts match NULL)."""
+    return target.join(deletes.select(*key), null_safe_on(target, deletes.select(*key), key), "left_anti")
+
+
+def insert_if_absent(target: DataFrame, rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """Add the first row (by ``order``) of each key not yet in ``target``; existing rows stay."""
+    firsts = first_by_key(rows, key, order, [c for c in target.columns if c not in key]).drop("_first")
+    fresh = firsts.join(target.select(*key), null_safe_on(firsts, target.select(*key), key), "left_anti")
+    return target.unionByName(fresh.select(*target.columns))

@@ -184,15 +184,33 @@ def _pos(src: int, text: F.Column | None, num: F.Column | None) -> F.Column:
 
 
 class Warehouse:
-    """The warehouse tables in a :class:`TableStore`."""
+    """The warehouse tables in a :class:`TableStore`.
 
-    def __init__(self, store: TableStore):
+    With a ``parent``, the warehouse is a layer over another one: tables it has
+    written are read from its own store, the others from the parent. Later
+    stages (categories, predictions) write layers so the loaded tables stay
+    as the load left them.
+    """
+
+    def __init__(self, store: TableStore, parent: "Warehouse | None" = None):
         self.store = store
         self.spark = store.spark
+        self.parent = parent
 
     def table(self, name: str) -> DataFrame:
+        if self.parent is not None and not self.store.has(name):
+            return self.parent.table(name)
         return self.store.read(name, SCHEMAS.get(name))
 
+    def layer(self, name: str) -> "Warehouse":
+        return Warehouse(TableStore(self.spark, f"{self.store.root}/_{name}"), parent=self)
+
+    def done(self, step: str) -> bool:
+        return bool(list_dirs(self.spark, f"{self.store.root}/_steps/{step}"))
+
+    def mark_done(self, step: str) -> None:
+        write_text(self.spark, f"{self.store.root}/_steps/{step}/done/marker", step)
+
     def quarantine(self, name: str) -> DataFrame:
         return self.store.read(f"quarantine/{name}")
 
