@@ -1,6 +1,9 @@
 """Clustering on MLlib: car categories, customer segments, silhouettes, mixtures,
 mean shift and a landmark spectral embedding.
 
+Functions run by ``mapInPandas`` define their numeric helpers inside
+themselves so executors need only NumPy and pandas, not this package.
+
 Every pass over the rows runs on executors: MLlib estimators, Column
 expressions, or ``mapInPandas`` over Arrow batches with a small broadcast
 matrix (centres, a bounded sample, landmarks). Only model parameters and
@@ -139,6 +142,14 @@ def silhouette(df: DataFrame, cols: Sequence[str], label: str, sample_per_cluste
     bc = spark.sparkContext.broadcast((keys, ref, exact, sizes))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def _distances(x, pts):
+            sq = (x * x).sum(axis=1)[:, None] + (pts * pts).sum(axis=1)[None, :] - 2.0 * x @ pts.T
+            return np.sqrt(np.maximum(sq, 0.0))
+
+        def _chunks(x, size=512):
+            for i in range(0, len(x), size):
+                yield i, x[i:i + size]
+
         keys_, ref_, exact_, sizes_ = bc.value
         pos = {k: i for i, k in enumerate(keys_)}
         for pdf in batches:
@@ -199,6 +210,14 @@ def mean_shift(df: DataFrame, cols: Sequence[str], bandwidth: float | None = Non
         bc = spark.sparkContext.broadcast(seeds)
 
         def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            def _distances(x, pts):
+                sq = (x * x).sum(axis=1)[:, None] + (pts * pts).sum(axis=1)[None, :] - 2.0 * x @ pts.T
+                return np.sqrt(np.maximum(sq, 0.0))
+
+            def _chunks(x, size=512):
+                for i in range(0, len(x), size):
+                    yield i, x[i:i + size]
+
             s = bc.value
             for pdf in batches:
                 x = pdf.to_numpy(dtype=float)
@@ -232,6 +251,14 @@ def mean_shift(df: DataFrame, cols: Sequence[str], bandwidth: float | None = Non
     bcm = spark.sparkContext.broadcast(modes_arr)
 
     def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def _distances(x, pts):
+            sq = (x * x).sum(axis=1)[:, None] + (pts * pts).sum(axis=1)[None, :] - 2.0 * x @ pts.T
+            return np.sqrt(np.maximum(sq, 0.0))
+
+        def _chunks(x, size=512):
+            for i in range(0, len(x), size):
+                yield i, x[i:i + size]
+
         m = bcm.value
         for pdf in batches:
             x = pdf[list(cols)].to_numpy(dtype=float)
@@ -266,6 +293,10 @@ def spectral_embedding(df: DataFrame, cols: Sequence[str], landmarks: int = 300,
     bc = spark.sparkContext.broadcast((lm, deg, proj, gamma))
 
     def embed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def _distances(x, pts):
+            sq = (x * x).sum(axis=1)[:, None] + (pts * pts).sum(axis=1)[None, :] - 2.0 * x @ pts.T
+            return np.sqrt(np.maximum(sq, 0.0))
+
         lm_, deg_, proj_, g = bc.value
         for pdf in batches:
             x = pdf[list(cols)].to_numpy(dtype=float)

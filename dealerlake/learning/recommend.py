@@ -108,6 +108,14 @@ def mlp_classifier(wh: Warehouse, target: str = "category") -> DataFrame:
 
 # --- model search ---------------------------------------------------------------------------
 
+def _in_parallel(fn, items, workers: int = 4) -> list:
+    """Run independent model fits as concurrent Spark jobs (the grid points of a search)."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(fn, items))
+
+
 def _cv_accuracy(folds: DataFrame, k: int, stages_for) -> float:
     scores = []
     for f in range(k):
@@ -129,11 +137,15 @@ def tune_random_forest(wh: Warehouse, target: str = "category", grid=TREE_GRID,
         return layer.store.read(name)
     rows = CL.labelled(split_rows(wh), target)
     train = CL.stratified_folds(rows.where(F.col("split") == "train"), folds).persist()
-    results = []
-    for trees, depth, leaf in grid:
-        acc = _cv_accuracy(train, folds, lambda t, trees=trees, depth=depth, leaf=leaf: [
+    train.count()
+
+    def score(point):
+        trees, depth, leaf = point
+        acc = _cv_accuracy(train, folds, lambda t: [
             CL.random_forest(num_trees=trees, max_depth=depth or CL.MAX_DEPTH, min_leaf=leaf)])
-        results.append((trees, depth, leaf, acc))
+        return (trees, depth, leaf, acc)
+
+    results = _in_parallel(score, list(grid))
     best = max(results, key=lambda r: (r[3], -r[0]))
     model = CL.fit(train.drop("fold"), [CL.random_forest(num_trees=best[0], max_depth=best[1] or CL.MAX_DEPTH, min_leaf=best[2])])
     model.write().overwrite().save(model_path(wh, f"tuned_random_forest_{target}"))
@@ -170,14 +182,11 @@ def kernel_svm(wh: Warehouse, target: str = "category", costs=(50.0, 100.0, 150.
     if not exists(wh.spark, f"{path}/metadata"):
         scale_gamma = 1.0 / len(PERSON_FEATURES)  # standardised features have variance 1
         cv = CL.stratified_folds(train, folds).persist()
-        best, best_acc = None, -1.0
-        for kernel in kernels:
-            for gamma in gammas:
-                g = scale_gamma if gamma == "scale" else float(gamma)
-                for cost in costs:
-                    acc = _cv_accuracy(cv, folds, lambda t, kernel=kernel, g=g, cost=cost: CL.kernel_svm_stages(t, stats, kernel, g, cost))
-                    if acc > best_acc:
-                        best, best_acc = (kernel, g, cost), acc
+        cv.count()
+        points = [(kernel, scale_gamma if gamma == "scale" else float(gamma), cost)
+                  for kernel in kernels for gamma in gammas for cost in costs]
+        accs = _in_parallel(lambda p: _cv_accuracy(cv, folds, lambda t: CL.kernel_svm_stages(t, stats, *p)), points)
+        best = max(zip(points, accs), key=lambda pa: pa[1])[0]
         cv.unpersist()
         model = CL.fit(train, CL.kernel_svm_stages(train, stats, *best))
         model.write().overwrite().save(path)
@@ -310,12 +319,10 @@ def spectral_forest(wh: Warehouse, target: str = "category", clusters: int = 13,
     km = CU.kmeans(embedded.where(F.col("split") == "train"), ecols, clusters)
     clustered = km.transform(CU.assemble(embedded, ecols)).drop("features").withColumn("cluster_f", F.col("cluster").cast("double"))
     cv_rows = CL.stratified_folds(clustered.where(F.col("split") == "train"), folds).persist()
-    best, best_acc = None, -1.0
-    for trees in (100, 200, 300):
-        for depth in (10, 20, 30):
-            acc = _cv_accuracy_features(cv_rows, folds, trees, depth)
-            if acc > best_acc:
-                best, best_acc = (trees, depth), acc
+    cv_rows.count()
+    points = [(trees, depth) for trees in (100, 200, 300) for depth in (10, 20, 30)]
+    accs = _in_parallel(lambda p: _cv_accuracy_features(cv_rows, folds, *p), points)
+    best = max(zip(points, accs), key=lambda pa: (pa[1], -pa[0][0], -pa[0][1]))[0]
     cv_rows.unpersist()
     model = CL.fit(clustered.where(F.col("split") == "train"), [CL.random_forest(num_trees=best[0], max_depth=best[1])], features=["cluster_f"])
     test = clustered.where(F.col("split") == "test")
