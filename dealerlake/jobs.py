@@ -261,3 +261,23 @@ def refresh_brand_co2(spark: SparkSession, source_dir: str) -> DataFrame:
     out = Warehouse(TableStore(spark, f"{store.root}/co2_refresh"))
     cars = FD.refresh_co2_from_feed(wh, _routed(spark, source_dir), out)
     return cars.select(*FD.CAR_KEY, "bonus_malus", "co2_emissions", "energy_cost")
+
+
+# --- landing ------------------------------------------------------------------------------
+
+def land_prospect_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The prospect CSV rows as the ordered JSON record list, replacing any earlier list."""
+    from dealerlake.sources.landing import land_prospect_list as _land
+
+    store = _job_store(spark, source_dir, ["prospect_file_rows"])
+    return store.write("prospect_list", _land(read_table(spark, source_dir, "prospect_file_rows")))
+
+
+def land_raw_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land every raw input of the default manifest into its store."""
+    from dealerlake.sources.landing import land_raw_files as _land
+
+    from dealerlake.sources.landing import DEFAULT_MANIFEST
+
+    store = _job_store(spark, source_dir, [n for n, _ in DEFAULT_MANIFEST])
+    return _land(spark, source_dir, f"{store.root}/landing")
