@@ -196,15 +196,16 @@ def estimate_bandwidth(df: DataFrame, cols: Sequence[str], quantile: float = 0.3
 def mean_shift(df: DataFrame, cols: Sequence[str], bandwidth: float | None = None, max_iter: int = 300, tol: float = 1e-7) -> tuple[DataFrame, np.ndarray, float]:
     """Flat-kernel mean shift with binned seeds; returns (rows with mode id, modes, bandwidth).
 
-    Seeds are the occupied cells of a grid of side ``bandwidth`` (a groupBy).
+    Seeds are one row of each occupied cell of a grid of side ``bandwidth`` (a groupBy).
     Every iteration moves each seed to the mean of the rows within one
     bandwidth: rows are matched to the broadcast seeds in Arrow batches and
     the sums are added up by a groupBy. Modes closer than a bandwidth merge.
     """
     spark = df.sparkSession
     h = bandwidth or estimate_bandwidth(df, cols)
-    cells = df.groupBy(*[F.floor(F.col(c) / h).alias(c) for c in cols]).agg(F.count(F.lit(1)).alias("n"))
-    seeds = np.array([[(r[c] + 0.5) * h for c in cols] for r in cells.collect()], dtype=float)
+    row = F.struct(*[F.col(c).alias(c) for c in cols])
+    cells = df.groupBy(*[F.floor(F.col(c) / h).alias(f"_cell_{c}") for c in cols]).agg(F.min_by(row, row).alias("_seed"))
+    seeds = np.array([[r["_seed"][c] for c in cols] for r in cells.collect()], dtype=float)
     data = df.select(*cols)
     for _ in range(max_iter):
         bc = spark.sparkContext.broadcast(seeds)
@@ -235,12 +236,13 @@ def mean_shift(df: DataFrame, cols: Sequence[str], bandwidth: float | None = Non
 
         schema = "seed int, n long, " + ", ".join(f"`{c}` double" for c in cols)
         agg = data.mapInPandas(sums, schema).groupBy("seed").agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in cols])
-        moved = seeds.copy()
+        moved = np.full_like(seeds, np.nan)
         for r in agg.collect():
             moved[r["seed"]] = np.array([r[c] for c in cols]) / r["n"]
         bc.unpersist()
-        shift = float(np.abs(moved - seeds).max()) if len(seeds) else 0.0
-        seeds = moved
+        alive = ~np.isnan(moved).any(axis=1)  # a seed with no row within the bandwidth is dropped
+        shift = float(np.abs(moved[alive] - seeds[alive]).max()) if alive.any() else 0.0
+        seeds = moved[alive]
         if shift <= tol:
             break
     modes: list[np.ndarray] = []
