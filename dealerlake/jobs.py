@@ -9,6 +9,8 @@ typed rows read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -239,19 +241,13 @@ def retry_rejected(spark: SparkSession, source_dir: str) -> DataFrame:
 def emit_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Registration rows published as upsert messages, skipping unchanged repeats.
 
-    The messages are appended to the change log first; the per-plate ledger of
-    fingerprints advances only after that write.
+    Each call is one publishing run with its own, initially empty, ledger. The
+    messages are written first; the per-plate ledger of fingerprints advances
+    only after that write (see :func:`dealerlake.plans.feed.publish_changes`).
     """
-    store = _job_store(spark, source_dir, ["registration_file_rows"])
+    store = TableStore(spark, f"{shared_root(spark)}/publish/{uuid.uuid4().hex}")
     rows = cl.clean_registrations(read_table(spark, source_dir, "registration_file_rows"))
-    ledger = store.read("publish_ledger") if store.has("publish_ledger") else None
-    emitted = FD.emit_changes(rows, ledger)
-    written = store.write("published_messages", emitted)
-    latest = written.groupBy("_k").agg(F.max_by("_fp", "seq").alias("_fp"))
-    if ledger is not None:
-        latest = ledger.join(latest, "_k", "left_anti").unionByName(latest)
-    store.write("publish_ledger", latest)
-    return written.select("seq", "target_table", "table_pk", "op", "body", "fingerprint")
+    return FD.publish_changes(store, rows)
 
 
 def refresh_brand_co2(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -132,20 +132,36 @@ def fold_events(events: DataFrame, key: Sequence[str], columns: Sequence[str], b
     return out.unionByName(untouched)
 
 
+def fingerprint(content: Sequence[str]) -> Column:
+    """SHA-256 of the JSON of the content columns (NULLs written as null)."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in content]), {"ignoreNullFields": "false"}), 256)
+
+
 def detect_changes(rows: DataFrame, key: Sequence[str], content: Sequence[str], order: str, ledger: DataFrame | None = None) -> DataFrame:
     """Rows whose content differs from the previous row with the same key.
 
-    ``ledger`` holds ``(_k, _fp)``: the last fingerprint seen per key before
-    these rows. Returns the emitted rows with ``_k`` and ``_fp``. The previous
-    row is found with a window over key, ordered by ``order``.
+    ``ledger`` holds ``(_k, _fp, _seq)``: per key, the fingerprint and position
+    of the last row already seen. Rows at or before that position were seen
+    and are skipped, so rerunning the same rows emits nothing. Returns the
+    emitted rows with ``_k`` and ``_fp``. The previous row is found with
+    ``lag`` over a window partitioned by key and ordered by ``order``.
     """
     from pyspark.sql import Window
 
-    fp = F.sha2(F.to_json(F.struct(*[F.col(c) for c in content]), {"ignoreNullFields": "false"}), 256)
-    df = rows.withColumn("_k", key_text(key)).withColumn("_fp", fp)
+    df = rows.withColumn("_k", key_text(key)).withColumn("_fp", fingerprint(content))
+    if ledger is not None:
+        seen = ledger.select("_k", F.col("_fp").alias("_ledger_fp"), F.col("_seq").alias("_ledger_seq"))
+        df = df.join(seen, "_k", "left").where(F.col("_ledger_seq").isNull() | (F.col(order) > F.col("_ledger_seq")))
     prev = F.lag("_fp").over(Window.partitionBy("_k").orderBy(order))
     df = df.withColumn("_prev", prev)
     if ledger is not None:
-        df = df.join(ledger.select("_k", F.col("_fp").alias("_ledger_fp")), "_k", "left")
-        df = df.withColumn("_prev", F.coalesce(F.col("_prev"), F.col("_ledger_fp"))).drop("_ledger_fp")
+        df = df.withColumn("_prev", F.coalesce(F.col("_prev"), F.col("_ledger_fp"))).drop("_ledger_fp", "_ledger_seq")
     return df.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("_fp"))).drop("_prev")
+
+
+def advance_ledger(ledger: DataFrame | None, rows: DataFrame, order: str) -> DataFrame:
+    """Ledger after seeing ``rows`` (with ``_k`` and ``_fp``): last fingerprint and position per key."""
+    latest = rows.groupBy("_k").agg(F.max_by("_fp", order).alias("_fp"), F.max(order).alias("_seq"))
+    if ledger is None:
+        return latest
+    return ledger.join(latest, "_k", "left_anti").unionByName(latest)

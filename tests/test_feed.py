@@ -112,3 +112,58 @@ def test_route_changes_accounts_for_every_seq(spark):
     bad = routed.where(F.size("reasons") > 0)
     assert bad.count() > 0
     assert routed.where(F.size("reasons") == 0).where(~F.col("mode").isin("insert", "upsert", "update", "delete")).count() == 0
+
+
+def brute_force_lookups(path):
+    """Registration upserts one at a time: find or create the car, then the plate keeps its first car."""
+    cars, plates = {}, {}
+    car_cols = ["brand", "name", "power", "length", "seating_capacity", "number_doors", "color", "used"]
+    for _, table, _, mode, body in _valid_messages(path):
+        if table != "customer_car_registration" or mode != "upsert":
+            continue
+        look = body.get("car_id") or {}
+        match = look.get("match") or {}
+        key = tuple(match.get(c) for c in car_cols)
+        price = _dec(match.get("price"))
+        if key in cars:
+            if look.get("allowUpdate"):
+                cars[key] = price
+        elif look.get("allowInsert"):
+            cars[key] = price
+        else:
+            continue
+        plates.setdefault(body.get("registration_id"), key)
+    return sorted(((p, *k, cars[k]) for p, k in plates.items()), key=repr)
+
+
+def test_upsert_with_lookup_matches_sequential_lookups(spark):
+    src = data_dir("sf0.01")
+    routed = route_changes(read_table(spark, src, "change_messages"))
+    wh = Warehouse(TableStore(spark, shared_root(spark) + "/test_lookup"))
+    got = sorted((tuple(r) for r in feed.upsert_with_lookup(wh, routed).collect()), key=repr)
+    want = brute_force_lookups(f"{src}/change_messages.parquet")
+    assert [str(x) for x in got] == [str(x) for x in want]
+
+
+def test_publish_twice_emits_nothing_the_second_time(spark):
+    from dealerlake.plans import cleaning as cl
+
+    src = data_dir("sf0.001")
+    rows = cl.clean_registrations(read_table(spark, src, "registration_file_rows"))
+    store = TableStore(spark, shared_root(spark) + "/test_publish")
+    first = feed.publish_changes(store, rows)
+    assert first.count() == rows.count() - _unchanged_repeats(rows)
+    assert feed.publish_changes(store, rows).count() == 0
+
+
+def _unchanged_repeats(rows):
+    """Rows equal (plate and car) to the previous row of their plate."""
+    pdf = rows.toPandas().sort_values("row_seq")
+    cols = [c for c in pdf.columns if c != "row_seq"]
+    last, repeats = {}, 0
+    for r in pdf.itertuples(index=False):
+        content = tuple(str(getattr(r, c)) for c in cols)
+        if last.get(r.registration_id) == content:
+            repeats += 1
+        last[r.registration_id] = content
+    return repeats
