@@ -120,3 +120,20 @@ def word_hashes(data: np.ndarray, text_begins: np.ndarray) -> tuple[np.ndarray,
     np.cumsum(value[1 : n + 1] * powers(STEP, n)[:n], out=total[1:])
     hashes = mix((total[end] - total[start]) * powers(INVERSE, n + 1)[start])
     return hashes, np.searchsorted(start, text_begins)
+
+
+def shingle_hashes(words: np.ndarray, begins: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every ``size`` consecutive words of each text, and where each text's begin (one more at the end).
+
+    A text with fewer words, but not none, has one shingle: all its words.
+    """
+    length = np.diff(begins)
+    counts = np.where(length > 0, np.maximum(length - size + 1, 1), 0)
+    starts = np.concatenate([[0], np.cumsum(counts)])
+    at = np.arange(starts[-1]) + np.repeat(begins[:-1] - starts[:-1], counts)
+    end = np.repeat(begins[1:], counts)
+    padded = np.concatenate([words, np.zeros(size, np.uint64)])
+    total = np.zeros(len(at), np.uint64)
+    for k in range(size):
+        total = total * np.uint64(STEP) + np.where(at + k < end, padded[at + k], np.uint64(0))
+    return mix(total), starts

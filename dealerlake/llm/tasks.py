@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..sources.raw import read_table
 from ..storage import shared_root
-from . import byte_bpe, quartile_digest, token_shards
+from . import byte_bpe, ngram_join, phrase_index, quartile_digest, token_shards
 from .shipping import ship_package
 
 BYTE_BPE_RANKS, WORD_BPE = "byte_bpe_50k.tiktoken", "word_bpe_49k.json"
@@ -65,3 +65,19 @@ def token_shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     path = scratch(spark, "token-shards")
     token_shards.write_shards(docs.select("doc_id", token_shards.encode(F.col("text"), tokenizer_file(WORD_BPE), END_ID).alias("ids")), path)
     return token_shards.read_documents(spark, path)
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document is made of benchmark phrases of 13 words, and of which items."""
+    docs = phrase_index.with_hits(documents(spark, source_dir).select("doc_id", "text"), read_table(spark, source_dir, "benchmark"))
+    hits = F.col("hits")
+    return docs.select(
+        "doc_id", hits["n_words"].cast("long").alias("n_words"), hits["n_hit"].cast("long").alias("n_hit"),
+        F.size(hits["items"]).cast("long").alias("n_items"), F.sha2(F.array_join(hits["items"], ","), 256).alias("items_sha256"),
+        phrase_index.contaminated(hits).alias("contaminated"))
+
+
+def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Class and number of links of every document under a similarity of 0.8 on five-word n-grams."""
+    found = ngram_join.near_duplicates(documents(spark, source_dir).select("doc_id", "text"), scratch(spark, "ngram-join"))
+    return found.select("doc_id", "class_id", "n_links")
