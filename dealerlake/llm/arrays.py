@@ -98,8 +98,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def word_hashes(data: np.ndarray, text_begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hash of every word of the joined texts, and where each text's words begin (one more at the end).
+def find_words(data: np.ndarray, text_begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and 64-bit hash of every word of the joined texts, and where each text's words begin (one more at the end).
 
     A word is a run of ASCII digits, ASCII letters (case ignored) and non-ASCII bytes; none crosses a text's end.
     """
@@ -119,7 +119,12 @@ def word_hashes(data: np.ndarray, text_begins: np.ndarray) -> tuple[np.ndarray,
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(value[1 : n + 1] * powers(STEP, n)[:n], out=total[1:])
     hashes = mix((total[end] - total[start]) * powers(INVERSE, n + 1)[start])
-    return hashes, np.searchsorted(start, text_begins)
+    return start, end, hashes, np.searchsorted(start, text_begins)
+
+
+def word_hashes(data: np.ndarray, text_begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and text starts as ``find_words`` gives them."""
+    return find_words(data, text_begins)[2:]
 
 
 def shingle_hashes(words: np.ndarray, begins: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

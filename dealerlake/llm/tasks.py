@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from ..sources.raw import read_table
 from ..storage import shared_root
-from . import byte_bpe, ngram_join, phrase_index, quartile_digest, token_shards
+from . import byte_bpe, line_quality, ngram_join, phrase_index, quartile_digest, token_shards, toxicity as toxic_texts
+from .labelled import held_out, labelled_texts
 from .shipping import ship_package
 
 BYTE_BPE_RANKS, WORD_BPE = "byte_bpe_50k.tiktoken", "word_bpe_49k.json"
 END_ID = 1
+GOOD_SCORE, TOXIC_SCORE = 0.3, 0.5
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -81,3 +83,26 @@ def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Class and number of links of every document under a similarity of 0.8 on five-word n-grams."""
     found = ngram_join.near_duplicates(documents(spark, source_dir).select("doc_id", "text"), scratch(spark, "ngram-join"))
     return found.select("doc_id", "class_id", "n_links")
+
+
+def _scored(docs: DataFrame, score, least: float) -> DataFrame:
+    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= least).cast("int"))
+
+
+def quality_field(spark: SparkSession, source_dir: str, docs: DataFrame) -> line_quality.LineField:
+    """The line field fitted to the labelled rows of ``docs`` that aren't held out."""
+    return line_quality.fit(*labelled_texts(docs, read_table(spark, source_dir, "labels"), "quality"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document; from GOOD_SCORE on it is predicted to be good."""
+    docs = documents(spark, source_dir)
+    return _scored(docs, line_quality.quality(F.col("text"), quality_field(spark, source_dir, docs)), GOOD_SCORE)
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of every document; from TOXIC_SCORE on it is predicted to be toxic."""
+    docs = documents(spark, source_dir)
+    network = toxic_texts.train(*labelled_texts(docs, read_table(spark, source_dir, "labels"), "toxic"))
+    return _scored(docs, toxic_texts.toxicity(spark, F.col("text"), network), TOXIC_SCORE)
