@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..sources.raw import read_table
 from ..storage import shared_root
-from . import byte_bpe, line_quality, ngram_join, phrase_index, quartile_digest, token_shards, toxicity as toxic_texts
+from . import byte_bpe, disclosure, line_quality, ngram_join, phrase_index, quartile_digest, token_shards, toxicity as toxic_texts
 from .labelled import held_out, labelled_texts
 from .shipping import ship_package
 
@@ -106,3 +106,13 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = documents(spark, source_dir)
     network = toxic_texts.train(*labelled_texts(docs, read_table(spark, source_dir, "labels"), "toxic"))
     return _scored(docs, toxic_texts.toxicity(spark, F.col("text"), network), TOXIC_SCORE)
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document by kind and place, and the terms near it that give it away."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    docs = disclosure.with_spans(docs, scratch(spark, "disclosure"), keep_text=False)
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return docs.select(
+        "doc_id", *map(count, disclosure.PATTERNS), F.sha2(disclosure.listed(F.col("base")), 256).alias("base_sha256"),
+        disclosure.listed(F.concat("base", "terms")).alias("spans"))
