@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..sources.raw import read_table
 from ..storage import shared_root
-from . import byte_bpe, disclosure, line_quality, ngram_join, phrase_index, quartile_digest, token_shards, toxicity as toxic_texts
+from . import byte_bpe, disclosure, line_quality, ngram_join, phrase_index, quartile_digest, repeated_spans, token_shards, toxicity as toxic_texts
 from .labelled import held_out, labelled_texts
 from .shipping import ship_package
 
@@ -116,3 +116,11 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     return docs.select(
         "doc_id", *map(count, disclosure.PATTERNS), F.sha2(disclosure.listed(F.col("base")), 256).alias("base_sha256"),
         disclosure.listed(F.concat("base", "terms")).alias("spans"))
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the strings of 50 bytes that an earlier document has, as digests."""
+    found = repeated_spans.without_repeats(documents(spark, source_dir), scratch(spark, "repeated-spans"))
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
