@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -77,8 +78,13 @@ INVERSE = pow(STEP, -1, 2**64)
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """base**0 to base**(n - 1), modulo 2**64."""
-    out = np.ones(max(n, 1), np.uint64)
+    """At least base**0 to base**(n - 1), modulo 2**64."""
+    return _powers(base, 1 << max(n - 1, 1).bit_length())
+
+
+@lru_cache(maxsize=4)
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.ones(n, np.uint64)
     done = 1
     while done < n:
         more = min(done, n - done)

@@ -25,16 +25,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import INVERSE, STEP, mix, powers, text_bytes, whole
+from .arrays import INVERSE, STEP, chunks, mix, powers, text_bytes, whole
 from .suffix_sort import suffix_array
 
 LENGTH, GRAM = 50, 16
 #: Places in a string where its anchor can begin, less one.
 REACH = LENGTH - GRAM
+#: Bytes around an anchor that the strings with this anchor can cover.
+WIDTH = REACH + LENGTH
 #: Bytes of text in a part and behind a shard, about.
-PART_BYTES = 8_000_000
+PART_BYTES = 4_000_000
+#: Bytes of text that are searched for anchors at a time.
+CACHED_BYTES = 250_000
 NO_ID = -(2**63)
 NONE = np.uint64(2**64 - 1)
+#: In place of a document where there is no string.
+FAR = np.iinfo(np.int64).max
 
 _binary = lambda *names: ", ".join(f"{n} binary" for n in names)
 
@@ -60,31 +66,43 @@ def _words(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def _find(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of the anchors in a few joined texts."""
+    n = len(data)
+    words = _words(np.concatenate([data, np.zeros(GRAM, np.uint8)]))
+    grams = words[:n] * np.uint64(STEP) ^ words[8 : n + 8] * np.uint64(INVERSE)
+    grams ^= grams >> np.uint64(32)
+    grams *= np.uint64(STEP)
+    grams ^= grams >> np.uint64(29)
+    for end in begins[1:].tolist():  # no piece or string crosses the end of its text
+        grams[max(end - GRAM + 1, 0) : end] = NONE
+    least = _slide(np.concatenate([grams, np.full(REACH, NONE)]), REACH + 1, np.minimum)
+    for start, end in zip(begins.tolist(), begins[1:].tolist()):
+        least[max(end - LENGTH + 1, start) : end] = 0
+    at = np.flatnonzero(grams == _slide(np.concatenate([np.zeros(REACH, np.uint64), least]), REACH + 1, np.maximum))
+    return at, grams[at]
+
+
 class Anchors:
-    """Anchors of a part's texts: position, hash, text, and what names the bytes around them."""
+    """Anchors of a part's texts: position, hash, text, and the range of bytes around them that strings can cover."""
 
     def __init__(self, data: np.ndarray, begins: np.ndarray):
-        n, size = len(data), np.diff(begins)
-        self.at = np.zeros(0, np.int64)
-        if n >= LENGTH:
-            words = _words(np.concatenate([data, np.zeros(GRAM, np.uint8)]))
-            grams = mix(words[:n] ^ mix(words[8 : n + 8] + np.uint64(1)))
-            grams = np.minimum(grams, NONE - np.uint64(1))
-            end = np.repeat(begins[1:], size)
-            place = np.arange(n)
-            grams[place + GRAM > end] = NONE
-            least = _slide(np.concatenate([grams, np.full(REACH, NONE)]), REACH + 1, np.minimum)
-            least[place + LENGTH > end] = 0
-            self.at = np.flatnonzero(grams == _slide(np.concatenate([np.zeros(REACH, np.uint64), least]), REACH + 1, np.maximum))
-            self.hash = grams[self.at]
-        else:
-            self.hash = np.zeros(0, np.uint64)
+        self.data, found = data, [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+        for a, b in chunks(np.diff(begins), CACHED_BYTES):
+            at, hashes = _find(data[begins[a] : begins[b]], begins[a : b + 1] - begins[a])
+            found.append((at + begins[a], hashes))
+        self.at, self.hash = (np.concatenate(x) for x in zip(*found))
         self.text = np.searchsorted(begins, self.at, "right") - 1
         self.low = np.maximum(self.at - REACH, begins[self.text])
         self.high = np.minimum(self.at + LENGTH, begins[self.text + 1])
-        total = np.concatenate([[np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(STEP, n)[:n])])
+
+    def names(self) -> np.ndarray:
+        """What tells the bytes around each anchor, and the anchor's place in them, from all others."""
+        n = len(self.data)
+        total = np.zeros(n + 1, np.uint64)
+        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * powers(STEP, n)[:n], out=total[1:])
         around = (total[self.high] - total[self.low]) * powers(INVERSE, n + 1)[self.low]
-        self.name = mix(around + np.uint64(STEP) * (self.at - self.low).astype(np.uint64)) ^ self.hash
+        return mix(around + np.uint64(STEP) * (self.at - self.low).astype(np.uint64)) ^ self.hash
 
 
 def _open(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,60 +159,67 @@ def _cut_fragments(shards: int):
     def of(docs: pa.Table, found: pa.Table) -> pa.Table:
         if not len(found):
             none = np.zeros(0, np.int64)
-            return _by(none, name=none, first=none, last=none, size=none, bytes=none)
+            return _by(none, name=none, anchor=none, first=none, last=none, size=none, bytes=none)
         key, data, begins = _open(docs)
         anchors = Anchors(data, begins)
         known = np.flatnonzero(np.isin(anchors.hash.astype("<u4"), _joined(found, "tails", "<u4")))
-        name, doc = anchors.name[known], key[anchors.text[known]]
+        name, doc = anchors.names()[known], key[anchors.text[known]]
         order = np.lexsort((doc, name))
         start = np.flatnonzero(np.concatenate([[True], np.diff(name[order]) > 0]))
         stop = np.concatenate([start[1:], [len(order)]]) - 1
         own = known[order[start]]
-        place = anchors.low[own][:, None] + np.arange(REACH + LENGTH)
-        inside = place < anchors.high[own][:, None]
-        around = np.where(inside, data[np.minimum(place, len(data) - 1)], 0).astype(np.uint8)
-        shard = (anchors.hash[own] >> np.uint64(32)).astype(np.int64) % shards
-        return _by(shard, name=anchors.name[own], first=doc[order[start]], last=doc[order[stop]], size=(anchors.high - anchors.low)[own].astype(np.uint8), bytes=around)
+        size = (anchors.high - anchors.low)[own].astype(np.uint8)
+        around = np.lib.stride_tricks.sliding_window_view(np.concatenate([data, np.zeros(WIDTH, np.uint8)]), WIDTH)[anchors.low[own]]
+        around[np.arange(WIDTH) >= size[:, None]] = 0
+        hashes = anchors.hash[own]
+        return _by(
+            (hashes >> np.uint64(32)).astype(np.int64) % shards, name=name[order[start]], anchor=hashes.astype("<u4"),
+            first=doc[order[start]], last=doc[order[stop]], size=size, bytes=around)
 
     return of
 
 
+def _smallest(around: np.ndarray, size: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """For each start in each row of bytes, the smallest document that has the string there in any row."""
+    rows = len(size)
+    text = np.ones((rows, WIDTH + 1), np.int16)
+    text[:, :-1] = np.where(np.arange(WIDTH) < size[:, None], around.astype(np.int16) + 2, 1)
+    order = suffix_array(np.concatenate([text.ravel(), [0]]), 258)[1:]
+    order = order[order % (WIDTH + 1) + LENGTH <= size[order // (WIDTH + 1)]]
+    row, start = order // (WIDTH + 1), order % (WIDTH + 1)
+    words = _words(np.concatenate([text.ravel().astype(np.uint8), np.zeros(LENGTH, np.uint8)]))
+    shared = np.ones(len(order) - 1, bool)
+    for k in (*range(0, LENGTH - 8, 8), LENGTH - 8):  # common prefixes are compared eight bytes at a time
+        shared &= words[order[1:] + k] == words[order[:-1] + k]
+    doc = np.full((rows, REACH + 1), FAR)
+    smallest = np.minimum.reduceat(least[row], np.flatnonzero(np.concatenate([[True], ~shared])))
+    doc[row, start] = smallest[np.concatenate([[0], np.cumsum(~shared)])]
+    return doc
+
+
 def _group_strings(table: pa.Table) -> pa.Table:
     """Of a shard: for strings around anchors that an earlier document has, that document, as runs of starts."""
     name, first, last, size = (_joined(table, c, k) for c, k in (("name", "<u8"), ("first", "<i8"), ("last", "<i8"), ("size", "u1")))
-    around = _joined(table, "bytes", "u1").reshape(-1, REACH + LENGTH)
     part = np.repeat(table["part"].to_numpy(), [len(t) // 8 for t in table["name"].to_pylist()])
-    # The same bytes come from several parts; their suffixes are sorted once.
+    # The same bytes come from several parts and count once.
     own, at, which = np.unique(name, return_index=True, return_inverse=True)
-    least = np.full(len(own), np.iinfo(np.int64).max)
+    size, least = size[at], np.full(len(own), FAR)
     np.minimum.at(least, which, first)
-    width = REACH + LENGTH + 1
-    text = np.ones((len(own), width), np.int16)
-    text[:, :-1] = np.where(np.arange(width - 1) < size[at][:, None], around[at].astype(np.int16) + 2, 1)
-    order = suffix_array(np.concatenate([text.ravel(), [0]]), 258)[1:]
-    fragment, start = order // width, order % width
-    whole_ = start + LENGTH <= size[at][fragment]
-    order, fragment, start = order[whole_], fragment[whole_], start[whole_]
-    words = _words(np.concatenate([text.ravel().astype(np.uint8), np.zeros(LENGTH, np.uint8)]))
-    shared = np.ones(max(len(order) - 1, 0), bool)
-    for k in (*range(0, LENGTH - 8, 8), LENGTH - 8):  # prefixes are compared eight bytes at a time
-        shared &= words[order[1:] + k] == words[order[:-1] + k]
-    group = np.concatenate([[0], np.cumsum(~shared)])[: len(order)]
-    if not len(order):
-        return _by(np.zeros(0, np.int64), name=own[:0], start=start.astype(np.uint8), stop=start.astype(np.uint8), doc=first[:0])
-    smallest = np.minimum.reduceat(least[fragment], np.flatnonzero(np.concatenate([[True], ~shared])))
-    doc = np.full((len(own), REACH + 1), np.iinfo(np.int64).max)
-    doc[fragment, start] = smallest[group]
-    row, col = np.nonzero(np.concatenate([np.ones((len(own), 1), bool), doc[:, 1:] != doc[:, :-1]], 1))
-    stop = np.where(np.concatenate([row[1:] == row[:-1], [False]]), np.concatenate([col[1:], [0]]), REACH + 1)
-    value = doc[row, col]
+    doc = np.where(np.arange(REACH + 1) + LENGTH <= size[:, None], least[:, None], FAR)
+    # Equal strings have equal anchors, so only anchors with different bytes around them need sorting.
+    _, anchor, seen = np.unique(_joined(table, "anchor", "<u4")[at], return_inverse=True, return_counts=True)
+    if len(several := np.flatnonzero(seen[anchor] > 1)):
+        doc[several] = _smallest(_joined(table, "bytes", "u1").reshape(-1, WIDTH)[at[several]], size[several], least[several])
+    row, start = np.nonzero(np.concatenate([np.ones((len(own), 1), bool), doc[:, 1:] != doc[:, :-1]], 1))
+    stop = np.where(np.concatenate([row[1:] == row[:-1], [False]]), np.concatenate([start[1:], [0]]), REACH + 1)
+    value = doc[row, start]
     runs = np.searchsorted(row, np.arange(len(own) + 1))
     count = np.diff(runs)[which]
     sent = np.repeat(np.arange(len(name)), count)
     run = runs[which[sent]] + np.arange(len(sent)) - np.repeat(np.cumsum(count) - count, count)
     useful = value[run] < last[sent]
     sent, run = sent[useful], run[useful]
-    return _by(part[sent], name=name[sent], start=col[run].astype(np.uint8), stop=stop[run].astype(np.uint8), doc=value[run])
+    return _by(part[sent], name=name[sent], start=start[run].astype(np.uint8), stop=stop[run].astype(np.uint8), doc=value[run])
 
 
 def _remove(docs: pa.Table, found: pa.Table) -> pa.Table:
@@ -205,7 +230,8 @@ def _remove(docs: pa.Table, found: pa.Table) -> pa.Table:
         name, start, stop, doc = (_joined(found, c, k) for c, k in (("name", "<u8"), ("start", "u1"), ("stop", "u1"), ("doc", "<i8")))
         order = np.argsort(name)
         anchors = Anchors(data, begins)
-        low, high = (np.searchsorted(name, anchors.name, side, sorter=order) for side in ("left", "right"))
+        names = anchors.names()
+        low, high = (np.searchsorted(name[order], names, side) for side in ("left", "right"))
         anchor = np.repeat(np.arange(len(low)), high - low)
         run = order[low[anchor] + np.arange(len(anchor)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)]
         earlier = doc[run] < key[anchors.text[anchor]]
@@ -250,7 +276,7 @@ def without_repeats(docs: DataFrame, path: str, part_bytes: int = PART_BYTES) ->
         out = _cut_fragments(parts)(left, right)
         return out.append_column("part", pa.array([key[0].as_py()] * len(out), pa.int64()))
 
-    fragments = dealt.groupBy("part").cogroup(repeated.groupBy("key")).applyInArrow(cut, f"key long, {_binary('name', 'first', 'last', 'size', 'bytes')}, part long")
+    fragments = dealt.groupBy("part").cogroup(repeated.groupBy("key")).applyInArrow(cut, f"key long, {_binary('name', 'anchor', 'first', 'last', 'size', 'bytes')}, part long")
     earlier = fragments.groupBy("key").applyInArrow(_group_strings, f"key long, {_binary('name', 'start', 'stop', 'doc')}")
     earlier.write.parquet(f"{path}/earlier")
     earlier = spark.read.parquet(f"{path}/earlier")
