@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 #: Characters or values handled at a time, which bounds the memory of one batch.
 CHUNK = 2_000_000
 #: Pieces remembered by one worker before it starts anew.
-MAX_PIECES = 500_000
+MAX_PIECES = 300_000
 
 
 def whole(texts: pa.Array | pa.ChunkedArray) -> pa.Array:
@@ -55,8 +56,7 @@ class RememberedPieces:
 
     def _forget(self) -> None:
         self.seen: dict[str, int] = {}
-        self.pool: list[int] = []
-        self.begins: list[int] = [0]
+        self.pool, self.begins = array("i"), array("q", [0])
 
     def ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces, joined, and where each piece's ids end."""
@@ -68,8 +68,8 @@ class RememberedPieces:
                 self.pool.extend(ids)
                 self.begins.append(len(self.pool))
         index = np.fromiter(map(self.seen.__getitem__, pieces), np.int64, len(pieces))
-        at = np.array(self.begins, np.int64)
-        return gather_runs(np.array(self.pool, np.int32), at[index], at[index + 1] - at[index])
+        at = np.frombuffer(self.begins, np.int64)
+        return gather_runs(np.frombuffer(self.pool, np.int32), at[index], at[index + 1] - at[index])
 
 
 #: An odd multiplier, and its inverse modulo 2**64, for hashes that can be cut out of running sums.

@@ -65,7 +65,7 @@ def token_shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every document's word-level BPE ids as shard files and read each back by its key."""
     docs = documents(spark, source_dir)
     path = scratch(spark, "token-shards")
-    token_shards.write_shards(docs.select("doc_id", token_shards.encode(F.col("text"), tokenizer_file(WORD_BPE), END_ID).alias("ids")), path)
+    token_shards.write_shards(docs, path, tokenizer_file(WORD_BPE), END_ID)
     return token_shards.read_documents(spark, path)
 
 

@@ -123,8 +123,11 @@ def _shard(keys: np.ndarray, values: list[bytes]) -> dict:
     }
 
 
-def write_shards(docs: DataFrame, path: str) -> None:
-    """Write rows of ``doc_id`` and ``ids`` (as ``encode`` gives them) as shards in ascending ``doc_id`` order."""
+def write_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
+    """Encode rows of ``doc_id`` and ``text`` and write their ids as shards in ascending ``doc_id`` order.
+
+    Rows are put in order before they are encoded: Spark reads its input twice to choose the ranges.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([
@@ -146,8 +149,8 @@ def write_shards(docs: DataFrame, path: str) -> None:
         if keys:
             yield pa.RecordBatch.from_pylist([_shard(np.array(keys, np.int64), values)], schema)
 
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NULL_KEY))).alias("key"), "ids")
-    rows = rows.repartitionByRange("key").sortWithinPartitions("key", "ids")
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NULL_KEY))).alias("key"), "text")
+    rows = rows.repartitionByRange("key").sortWithinPartitions("key", "text").select("key", encode(F.col("text"), tokenizer_path, end_id))
     rows.mapInArrow(cut, SHARD).write.mode("error").parquet(path)
 
 

@@ -43,7 +43,7 @@ def test_shards_read_back_and_find_keys(spark, tokenizers, tmp_path, monkeypatch
     path, out = os.path.join(tokenizers, "word_bpe_49k.json"), str(tmp_path / "shards")
     keys = [None, 7, 7, -3, 2**40, *range(100, 108)]
     df = spark.createDataFrame(list(zip(keys, ODD_TEXTS)), "doc_id long, text string")
-    token_shards.write_shards(df.withColumn("ids", token_shards.encode(F.col("text"), path, 1)), out)
+    token_shards.write_shards(df, out, path, 1)
     rows = sorted(token_shards.read_documents(spark, out).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in rows] == sorted(keys, key=lambda k: (k is not None, k or 0))
     assert [r.start for r in rows] == np.cumsum([0, *(r.n_tokens for r in rows)])[:-1].tolist()
@@ -54,7 +54,7 @@ def test_shards_read_back_and_find_keys(spark, tokenizers, tmp_path, monkeypatch
     asked = spark.createDataFrame([(7,), (8,), (2**40,), (None,)], "doc_id long")
     assert sorted(r.doc_id for r in token_shards.lookup(spark, out, asked).collect()) == [7, 7, 2**40]
     empty = str(tmp_path / "none")
-    token_shards.write_shards(df.limit(0).select("doc_id", F.lit(b"").alias("ids")), empty)
+    token_shards.write_shards(df.limit(0), empty, path, 1)
     assert token_shards.read_documents(spark, empty).count() == 0
 
 
