@@ -159,6 +159,12 @@ def json_row(*cols: Column | str) -> Column:
     return F.to_json(F.struct(*[_col(c) for c in cols]), {"ignoreNullFields": "false"})
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether the text is one JSON object with nothing after it."""
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
+
+
 def row_fingerprint(c: Column | str) -> Column:
     """SHA-256 hex of a text column, such as a JSON payload."""
     return F.sha2(_col(c), 256)

@@ -17,16 +17,20 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import GaussianMixture, KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.plans.reports import mean
 
 
 def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
-    return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="skip").transform(df)
+    """All rows with their features as one vector, in which an unknown value is 0."""
+    return df.withColumn(out, array_to_vector(F.array(*map(known, cols))))
+
+
+def known(col: str) -> Column:
+    return F.coalesce(F.col(col).cast("double"), F.lit(0.0))
 
 
 def kmeans(df: DataFrame, cols: Sequence[str], k: int, seed: int = 42, max_iter: int = 300):
@@ -39,7 +43,7 @@ def inertia(df: DataFrame, cols: Sequence[str], centers: Sequence[Sequence[float
     """Sum over rows of the squared distance to the nearest centre, computed on executors."""
     c = [[float(v) for v in row] for row in centers]
     dists = [
-        sum((F.col(col) - F.lit(center[i])) ** 2 for i, col in enumerate(cols)) for center in c
+        sum((known(col) - F.lit(center[i])) ** 2 for i, col in enumerate(cols)) for center in c
     ]
     nearest = F.least(*dists) if len(dists) > 1 else dists[0]
     return float(df.agg(F.sum(nearest)).first()[0] or 0.0)

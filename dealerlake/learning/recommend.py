@@ -20,6 +20,7 @@ from dealerlake.learning.features import (
     CAR_FEATURES, PERSON_FEATURES, car_features, customer_features, prospect_features, train_test_split,
 )
 from dealerlake.operators import keys as K
+from dealerlake.operators.changes import key_text
 from dealerlake.plans import views as V
 from dealerlake.plans.warehouse import CAR_KEY, PERSON_KEY, SCHEMAS, Warehouse
 
@@ -214,7 +215,7 @@ def stacking(wh: Warehouse, target: str = "category", folds: int = 3) -> DataFra
             out = out.withColumn(f"_{name}", vector_to_array("probability"))
         else:
             out = CL.softmax_scores(out, "rawPrediction", f"_{name}")
-        return out.select(*PERSON_KEY, "label", f"_{name}")
+        return out.select(*PERSON_KEY, key_text(PERSON_KEY).alias("_k"), "label", f"_{name}")  # a part of the key may be null
 
     oof = None
     for f in range(folds):
@@ -223,7 +224,7 @@ def stacking(wh: Warehouse, target: str = "category", folds: int = 3) -> DataFra
         part = None
         for name, stages in bases.items():
             s = scores(CL.fit(fit_rows, stages(fit_rows)), held, name)
-            part = s if part is None else part.join(s.drop("label"), PERSON_KEY)
+            part = s if part is None else part.join(s.select("_k", f"_{name}"), "_k")
         oof = part if oof is None else oof.unionByName(part, allowMissingColumns=True)
     full = train.drop("fold")
     base_models = {name: CL.fit(full, stages(full)) for name, stages in bases.items()}
@@ -242,7 +243,7 @@ def stacking(wh: Warehouse, target: str = "category", folds: int = 3) -> DataFra
     test_scores = None
     for name, m in base_models.items():
         s = scores(m, test, name)
-        test_scores = s if test_scores is None else test_scores.join(s.drop("label"), PERSON_KEY)
+        test_scores = s if test_scores is None else test_scores.join(s.select("_k", f"_{name}"), "_k")
     flat_test = meta_input(test_scores).select("*", *[F.col("stack")[i].alias(f"m{i}") for i in range(width)])
     train.unpersist()
     return CL.predict(meta, flat_test)
@@ -258,8 +259,8 @@ def regression_metrics(wh: Warehouse) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler
 
     cat = categorized(wh)
-    priced = V.view_customers(cat).select(*PERSON_KEY, F.col("car.price").cast("double").alias("label"))
-    rows = split_rows(wh).join(priced, PERSON_KEY)
+    priced = V.view_customers(cat).select(key_text(PERSON_KEY).alias("_k"), F.col("car.price").cast("double").alias("label"))
+    rows = split_rows(wh).withColumn("_k", key_text(PERSON_KEY)).join(priced, "_k").drop("_k")  # a part of the key may be null
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     pipe = Pipeline(stages=[VectorAssembler(inputCols=PERSON_FEATURES, outputCol="features"), CL.random_forest_regressor()])

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dealerlake.functions import columns as fn
 from dealerlake.operators import constraints as C
 
 MODES = ["insert", "upsert", "update", "delete"]
@@ -45,7 +46,7 @@ def route_changes(messages: DataFrame) -> DataFrame:
         C.Rule("missing_target_table", F.col("target_table").isNotNull()),
         C.Rule("missing_table_pk", F.col("key_columns").isNotNull()),
         C.Rule("unknown_mode", F.coalesce(F.col("mode").isin(MODES), F.lit(False))),
-        C.Rule("body_not_a_json_object", F.json_object_keys(F.col("body")).isNotNull()),
+        C.Rule("body_not_a_json_object", fn.is_json_object(F.col("body"))),
     ]
     return C.with_reasons(routed, checks)
 

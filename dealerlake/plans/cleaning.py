@@ -136,7 +136,7 @@ def clean_prospects_records(records: DataFrame, seq: str = "seq", value: str = "
     unknown labels, age below 18 or negative children are quarantined.
     """
     keys = F.json_object_keys(F.col(value))
-    has_all = F.coalesce(F.forall(F.array(*[F.lit(k) for k in PROSPECT_RECORD_KEYS]), lambda k: F.array_contains(keys, k)), F.lit(False))
+    has_all = F.coalesce(F.forall(F.array(*[F.lit(k) for k in PROSPECT_RECORD_KEYS]), lambda k: F.array_contains(keys, k)), F.lit(False)) & fn.is_json_object(F.col(value))
     parsed = F.from_json(F.col(value), "struct<" + ",".join(f"`{k}`:string" for k in PROSPECT_RECORD_KEYS) + ">")
     variant = F.try_parse_json(F.col(value))
     df = records.select(F.col(seq).alias("seq"), has_all.alias("_ok"), parsed.alias("r"), variant.alias("_v"))

@@ -70,9 +70,9 @@ def view_cars(wh: Warehouse) -> DataFrame:
 def named_views(wh: Warehouse) -> dict[str, DataFrame]:
     return {
         "customers": view_customers(wh),
-        "customer_marketing": wh.table("customer_marketing"),
+        "customer_marketing": view_prospects(wh),
         "customer_car_registration": view_registrations(wh),
-        "cars": wh.table("catalog_car"),
+        "cars": view_cars(wh),
         "car_categories": wh.table("catalog_car_category"),
         "brand_co2_emission": wh.table("brand_co2_emissions"),
     }

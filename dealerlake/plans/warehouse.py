@@ -307,15 +307,9 @@ def warehouse_root(spark: SparkSession, source_dir: str) -> str:
     return f"{shared_root(spark)}/warehouse/{input_signature(spark, paths)}"
 
 
-_BUILT: dict[tuple[str, str], str] = {}
-
-
 def built_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """The warehouse loaded from ``source_dir``, reused while its inputs are unchanged."""
-    memo = (shared_root(spark), source_dir)
-    root = _BUILT.get(memo) or warehouse_root(spark, source_dir)
-    wh = Warehouse(TableStore(spark, root))
+    wh = Warehouse(TableStore(spark, warehouse_root(spark, source_dir)))
     if not wh.is_loaded():
         wh.load(LoadInputs.from_folder(spark, source_dir))
-    _BUILT[memo] = root
     return wh

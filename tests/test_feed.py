@@ -167,3 +167,40 @@ def _unchanged_repeats(rows):
             repeats += 1
         last[r.registration_id] = content
     return repeats
+
+
+def test_feed_keeps_the_rows_of_a_loaded_warehouse(spark):
+    """Made-up customers: messages patch, keep, replace or delete rows that were loaded before the feed."""
+    wh = Warehouse(TableStore(spark, f"{shared_root(spark)}/loaded-feed"))
+    empty = wh.table("dealer_customer")
+    person = lambda age: (age, "M", Decimal("900.00"), "single", 0, False)
+    rows = [{**dict(zip(PERSON, person(age))), "customer_id": n, "income": Decimal("3000.00"), "current_registration_id": f"P{n}"} for n, age in enumerate((30, 31, 32, 33))]
+    wh.write("dealer_customer", spark.createDataFrame([tuple(r.get(c) for c in empty.columns) for r in rows], empty.schema), 0)
+    regs = wh.table("customer_car_registration")
+    plates = [tuple({"registration_id": f"P{n}", "car_id": 1}.get(c) for c in regs.columns) for n in range(5)]
+    wh.write("customer_car_registration", spark.createDataFrame(plates, regs.schema), 0)
+
+    def message(seq, mode, age, **more):
+        body = {**dict(zip(PERSON, person(age))), "debt_rate": 900, **more}
+        return seq, f"databus.customer.{mode}", "customer", ",".join(PERSON), json.dumps(body)
+
+    batches = [
+        [message(1, "update", 30, current_registration_id="P4"), message(2, "insert", 31, current_registration_id="P4"), message(3, "delete", 32)],
+        [message(4, "upsert", 30), message(5, "upsert", 40, current_registration_id="P2"), message(6, "update", 50, current_registration_id="P2")],
+    ]
+    seen = []
+    for batch in batches:
+        seen += batch
+        routed = [route_changes(spark.createDataFrame(m, "seq long, subject string, target_table string, table_pk string, body string")) for m in (seen, batch)]
+        feed.apply_feed(wh, *routed)
+    got = {r.age: (r.customer_id, r.current_registration_id) for r in wh.table("dealer_customer").collect()}
+    assert {a: p for a, (_, p) in got.items()} == {30: "P4", 31: "P1", 33: "P3", 40: "P2"}
+    assert [got[a][0] for a in (30, 31, 33)] == [0, 1, 3]
+    assert wh.table("customer_car_registration").count() == 5
+
+
+def test_text_after_a_json_object_is_a_bad_body(spark):
+    bodies = ['{"a":1}', '{"a":{"b":[1]}} ', '{"a":1} x', '{"a":1},{"b":2}', "[1]", "{", "", None]
+    rows = [(n, "databus.customer.insert", "customer", "age", b) for n, b in enumerate(bodies)]
+    routed = route_changes(spark.createDataFrame(rows, "seq long, subject string, target_table string, table_pk string, body string"))
+    assert {r.seq for r in routed.where(F.size("reasons") == 0).collect()} == {0, 1}

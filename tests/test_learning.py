@@ -160,3 +160,11 @@ def test_mean_shift_modes_are_window_means(spark, wh):
         inside = np.sqrt(((x - m) ** 2).sum(axis=1)) <= h
         assert np.allclose(x[inside].mean(axis=0), m, atol=1e-6 * max(1.0, np.abs(m).max()))
     assert set(r["mode"] for r in assigned.select("mode").distinct().collect()) <= set(range(len(modes)))
+
+
+def test_rows_with_unknown_features_are_clustered_too(spark):
+    rows = [(i, float(i % 2) if i % 5 else None, float(i)) for i in range(40)]
+    cars = spark.createDataFrame(rows, "id int, f_used double, f_price double")
+    assert CU.cluster_cars(cars, ["f_used", "f_price"], k=3).where("category_id is not null").count() == len(rows)
+    elbow = {r.k: r.inertia for r in CU.kmeans_elbow(cars, ["f_used", "f_price"], ks=(3, 6)).collect()}
+    assert elbow[3] > elbow[6] > 0
