@@ -110,3 +110,10 @@ def test_unknown_landing_target_is_rejected(spark, tmp_path):
     except ValueError:
         return
     raise AssertionError("unknown target accepted")
+
+
+def test_cars_and_prospects_are_nested_in_the_named_views(spark, small_dir):
+    wh = built_warehouse(spark, small_dir)
+    cars, prospects = V.view(wh, "cars"), V.view(wh, "customer_marketing")
+    assert cars.where("cat.name is null").count() == wh.table("catalog_car").count()
+    assert prospects.select("analytics.catalog_car_id").count() == wh.table("customer_marketing").count()
