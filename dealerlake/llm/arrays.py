@@ -33,6 +33,12 @@ def chunks(sizes: np.ndarray, most: int = CHUNK) -> Iterator[tuple[int, int]]:
     return ((a, b) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
+def joined_firsts(parts: list[np.ndarray]) -> np.ndarray:
+    """Where each text's rows begin in all batches together, from where they begin in each batch."""
+    base = np.cumsum([0, *(p[-1] for p in parts)])
+    return np.concatenate([np.zeros(1, np.int64), *(p[1:] + b for p, b in zip(parts, base))])
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts, joined, and where each begins (one more at the end)."""
     sizes = byte_sizes(texts)

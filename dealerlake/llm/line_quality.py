@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .arrays import byte_sizes, chunks, find_words, text_bytes, whole
+from .arrays import byte_sizes, chunks, find_words, joined_firsts, text_bytes, whole
 
 STEPS, RATE, SHRINK = 150, 0.1, 1e-3
 #: Longer texts are fitted in pieces of so many lines.
@@ -117,7 +117,10 @@ def fit(texts: list[str], labels: list[int]) -> LineField:
     field = LineField(np.zeros(FEATURES), np.zeros((2, 2)), float(y.mean()) if len(y) else 1.0)
     if len(set(labels)) < 2:
         return LineField(field.weights, field.follow, field.share, (0.0, 30.0 if field.share else -30.0))
-    features, size, firsts = line_features(pa.array(texts, pa.string()))
+    arrow = pa.array(texts, pa.string())
+    batches = [*chunks(byte_sizes(arrow))]
+    parts = [line_features(arrow[a:b]) for a, b in batches]
+    features, firsts = np.concatenate([p[0] for p in parts]), joined_firsts([p[2] for p in parts])
     pieces = [np.arange(p, q, PIECE) for p, q in zip(firsts.tolist(), firsts[1:].tolist())]
     y = np.repeat(y, [len(p) for p in pieces])
     firsts = np.concatenate([*pieces, firsts[-1:]])
@@ -135,7 +138,7 @@ def fit(texts: list[str], labels: list[int]) -> LineField:
         move = RATE * moments[0] / (1 - 0.9**step) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
         field.weights = field.weights + move[:FEATURES]
         field.follow = field.follow + move[FEATURES:].reshape(2, 2)
-    mean = field.line_means(pa.array(texts, pa.string()))
+    mean = np.concatenate([field.line_means(arrow[a:b]) for a, b in batches])
     known = ~np.isnan(mean)
     x, y, scale = np.column_stack([mean, np.ones(len(mean))])[known], np.array(labels, float)[known], np.zeros(2)
     for _ in range(25):  # Newton's method with a small penalty

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from .arrays import byte_sizes, chunks, find_words, gather_runs, mix, text_bytes, whole
+from .arrays import byte_sizes, chunks, find_words, gather_runs, joined_firsts, mix, text_bytes, whole
 
 #: Words in a window, and from one window's start to the next.
 WINDOW, STRIDE = 16, 8
@@ -50,9 +50,8 @@ def word_table(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return (hashes[at] % np.uint64(BUCKETS)).astype(np.int64), pieces, ends - count, word, firsts
 
 
-def evidence(found: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Per bucket, the log odds of toxic texts less CAUTION standard errors, at least 0. ``found`` are buckets seen in ``text``."""
-    pair = np.unique(found * np.int64(len(toxic)) + text)
+def evidence(pair: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Per bucket, the log odds of toxic texts less CAUTION standard errors, at least 0. ``pair`` is bucket * texts + text, once for each bucket in a text."""
     bucket, text = pair // len(toxic), pair % len(toxic)
     with_, without = (np.bincount(bucket[toxic[text] == k], minlength=BUCKETS) + 0.5 for k in (1, 0))
     odds = np.log(with_ / (toxic.sum() + 1)) - np.log(without / (len(toxic) - toxic.sum() + 1))
@@ -165,15 +164,18 @@ def train(texts: list[str], labels: list[int]) -> Network:
     if len(set(labels)) < 2:
         return network
     arrow = pa.array(texts, pa.string())
-    words, pieces, begins, word, firsts = word_table(arrow)
-    text = np.repeat(np.arange(len(y)), np.diff(firsts))
-    pair = np.unique(word * np.int64(len(y)) + text)
-    word, text = pair // len(y), pair % len(y)
-    count = np.diff(np.concatenate([begins, [len(pieces)]]))
-    network.words = evidence(words[word], text, y)
-    network.pieces = evidence(gather_runs(pieces, begins[word], count[word])[0], np.repeat(text, count[word]), y)
-    x, firsts = network.inputs(arrow)
-    windows, text = cut_windows(x, firsts)
+    batches = [*chunks(byte_sizes(arrow))]
+    in_words, in_pieces = [], []
+    for a, b in batches:
+        words, pieces, begins, word, firsts = word_table(arrow[a:b])
+        pair = np.unique(word * np.int64(len(y)) + np.repeat(np.arange(a, b), np.diff(firsts)))
+        word, text = pair // len(y), pair % len(y)
+        count = np.diff(np.concatenate([begins, [len(pieces)]]))[word]
+        in_words.append(np.unique(words[word] * len(y) + text))
+        in_pieces.append(np.unique(gather_runs(pieces, begins[word], count)[0] * len(y) + np.repeat(text, count)))
+    network.words, network.pieces = evidence(np.concatenate(in_words), y), evidence(np.concatenate(in_pieces), y)
+    parts = [network.inputs(arrow[a:b]) for a, b in batches]
+    windows, text = cut_windows(np.concatenate([p[0] for p in parts]), joined_firsts([p[1] for p in parts]))
 
     rng = np.random.default_rng(3)
     draw = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
