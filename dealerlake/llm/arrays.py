@@ -56,8 +56,8 @@ def gather_runs(values: np.ndarray, start: np.ndarray, length: np.ndarray) -> tu
 class RememberedPieces:
     """Ids of text pieces, each made once by ``encode_many`` (list of pieces to lists of ids)."""
 
-    def __init__(self, encode_many: Callable[[list[str]], list[list[int]]]):
-        self.encode_many = encode_many
+    def __init__(self, encode_many: Callable[[list[str]], list[list[int]]], most: int = MAX_PIECES):
+        self.encode_many, self.most = encode_many, most
         self._forget()
 
     def _forget(self) -> None:
@@ -66,7 +66,7 @@ class RememberedPieces:
 
     def ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces, joined, and where each piece's ids end."""
-        if len(self.seen) > MAX_PIECES:
+        if len(self.seen) > self.most:
             self._forget()
         if new := list({*pieces} - self.seen.keys()):
             self.seen.update(zip(new, range(len(self.seen), len(self.seen) + len(new))))

@@ -29,6 +29,8 @@ from .arrays import RememberedPieces, byte_sizes, chunks, gather_runs, whole
 
 #: Longest pieces, in bytes, that are merged many at a time.
 SHORT_PIECE = 24
+#: Pieces that a worker remembers before it starts anew.
+MOST_PIECES = 500_000
 BLOCK = 512
 #: In place of the id of a pair that can't be joined.
 NEVER = np.int32(2**31 - 1)
@@ -161,7 +163,7 @@ class Codec:
         }
         self.pairs = np.array(sorted(pairs), np.int64)
         self.joined = np.array([pairs[p] for p in self.pairs.tolist()], np.int32)
-        self.remembered = RememberedPieces(self.merge_many)
+        self.remembered = RememberedPieces(self.merge_many, MOST_PIECES)
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one piece: join the neighbours of lowest rank, leftmost first, until none can be joined."""
