@@ -20,18 +20,24 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .arrays import RememberedPieces, byte_sizes, chunks, mix, whole
+from .arrays import byte_sizes, chunks, gather_runs, mix, whole
 
 #: Ids in a shard, about; a longer document is a shard of its own.
 SHARD_IDS = 4_000_000
 #: Bits of a level for each key that reaches it.
 SPARSE = 2
+#: Text, in bytes, whose distinct words are encoded together, and words in one call's text.
+TEXT_BYTES, WORDS_AT_ONCE = 16_000_000, 500
+#: A character that is a token of its own between blanks.
+MARK = "\0"
 NULL_KEY = np.iinfo(np.int64).min
 
 SHARD = (
@@ -47,24 +53,49 @@ def _tokenizer(path: str):
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return RememberedPieces(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    return tokenizer
+
+
+def _joined_ids(tokenizer, texts: list[str]) -> np.ndarray:
+    batches = (tokenizer.encode_batch_fast(texts[k : k + 32], add_special_tokens=False) for k in range(0, len(texts), 32))
+    return np.fromiter(chain.from_iterable(e.ids for batch in batches for e in batch), np.int64)
+
+
+def text_ids(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts, joined, and where each text's begin (one more at the end).
+
+    Every distinct word between blanks and line ends is encoded once. The words go to the tokenizer
+    many at a time, with a mark after each; where a text holds the mark itself, whole texts go there.
+    """
+    words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+    places = words.flatten().dictionary_encode()
+    own = places.dictionary
+    cuts = pa.array(np.append(np.arange(0, len(own), WORDS_AT_ONCE), len(own)), pa.int32())
+    runs = pc.binary_join(pa.ListArray.from_arrays(cuts, own), f" {MARK} ")
+    ids = _joined_ids(tokenizer, [f"{run} {MARK}" for run in runs.to_pylist()])
+    end = np.flatnonzero(ids == tokenizer.encode(MARK, add_special_tokens=False).ids[-1])
+    if len(end) != len(own):
+        each = [_joined_ids(tokenizer, [t]) for t in texts.to_pylist()]
+        return np.concatenate(each), np.cumsum([0, *map(len, each)])
+    begin = np.concatenate([[0], end + 1])[:-1]
+    index = places.indices.to_numpy()
+    ids, ends = gather_runs(ids, begin[index], (end - begin)[index])
+    first = words.offsets.to_numpy().astype(np.int64)
+    return ids, np.concatenate([[0], ends])[first - first[0]]
 
 
 def encode(text: Column, tokenizer_path: str, end_id: int) -> Column:
     """Ids of each whole text and ``end_id``, as little-endian 32-bit integers in one binary value.
 
-    For tokenizers that drop white space before anything else: words between blanks and line
-    ends are encoded once each and remembered.
+    For tokenizers that drop white space before anything else.
     """
 
     @F.arrow_udf("binary")
     def ids_of(texts: pa.Array) -> pa.Array:
         texts = whole(texts)
         out = []
-        for a, b in chunks(byte_sizes(texts)):
-            words = [t.replace("\n", " ").split(" ") for t in texts[a:b].to_pylist()]
-            ids, ends = _tokenizer(tokenizer_path).ids([w for own in words for w in own])
-            cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum([len(own) for own in words])])]
+        for a, b in chunks(byte_sizes(texts), TEXT_BYTES):
+            ids, cuts = text_ids(texts[a:b], _tokenizer(tokenizer_path))
             closed = np.insert(ids, cuts[1:], end_id).astype("<u4").tobytes()
             cuts = (cuts + np.arange(len(cuts))) * 4
             out += [closed[p:q] for p, q in zip(cuts.tolist(), cuts[1:].tolist())]

@@ -39,6 +39,16 @@ def test_byte_bpe_columns(spark, tokenizers):
     assert out.limit(0).count() == 0
 
 
+def test_text_ids_equal_the_library_with_and_without_marks(tokenizers):
+    library = Tokenizer.from_file(os.path.join(tokenizers, "word_bpe_49k.json"))
+    library.encode_special_tokens = True
+    plain = [t or "" for t in ODD_TEXTS] + ["It's 42\tDon't", "<|endoftext|> e\u0301 \u0301x"]
+    for texts in (plain, [*plain, "a\0 \0b"], ["\0"], [""]):
+        ids, begins = token_shards.text_ids(pa.array(["skipped", *texts])[1:], library)
+        got = [ids[a:b].tolist() for a, b in zip(begins, begins[1:])]
+        assert got == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_shards_read_back_and_find_keys(spark, tokenizers, tmp_path, monkeypatch):
     path, out = os.path.join(tokenizers, "word_bpe_49k.json"), str(tmp_path / "shards")
     keys = [None, 7, 7, -3, 2**40, *range(100, 108)]
