@@ -9,15 +9,19 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.functions import columns as fn
 from dealerlake.learning import classifiers as CL
 from dealerlake.learning import clustering as CU
+from dealerlake.learning import kernel_machine as KM
 from dealerlake.learning.features import (
-    CAR_FEATURES, PERSON_FEATURES, car_features, customer_features, prospect_features, train_test_split,
+    CAR_FEATURES, PERSON_FEATURES, car_features, customer_features, prospect_features, scaling_stats, standard_scale,
+    train_test_split,
 )
 from dealerlake.operators import keys as K
 from dealerlake.operators.changes import key_text
@@ -26,6 +30,8 @@ from dealerlake.plans.warehouse import CAR_KEY, PERSON_KEY, SCHEMAS, Warehouse
 
 log = logging.getLogger(__name__)
 
+SCALED_FEATURES = [c.replace("f_", "s_", 1) for c in PERSON_FEATURES]
+
 
 def categorized(wh: Warehouse, k: int = 6, seed: int = 42) -> Warehouse:
     """Cluster the cars into k categories, name them, and store both (categories first)."""
@@ -170,29 +176,42 @@ def feature_importance(wh: Warehouse, target: str = "category", top: int = 5) ->
 
 def kernel_svm(wh: Warehouse, target: str = "category", costs=(50.0, 100.0, 150.0), gammas=(0.01, 0.1, "scale"),
                kernels=("rbf", "poly"), folds: int = 3) -> DataFrame:
-    """Class-balanced kernel classifier chosen by 3-fold accuracy; kernels are approximated
-    by explicit feature maps (random Fourier features, cubic monomials) and a linear SVM."""
-    from dealerlake.learning.features import scaling_stats
+    """Class-balanced kernel classifier chosen by 3-fold accuracy (see ``kernel_machine``)."""
     from dealerlake.storage import exists
 
-    rows = CL.class_weights(CL.labelled(split_rows(wh), target))
-    train = rows.where(F.col("split") == "train")
-    test = rows.where(F.col("split") == "test")
-    stats = scaling_stats(train, PERSON_FEATURES)
+    rows = CL.labelled(split_rows(wh), target)
     path = model_path(wh, f"kernel_svm_{target}")
-    if not exists(wh.spark, f"{path}/metadata"):
-        scale_gamma = 1.0 / len(PERSON_FEATURES)  # standardised features have variance 1
-        cv = CL.stratified_folds(train, folds).persist()
-        cv.count()
-        points = [(kernel, scale_gamma if gamma == "scale" else float(gamma), cost)
-                  for kernel in kernels for gamma in gammas for cost in costs]
-        accs = _in_parallel(lambda p: _cv_accuracy(cv, folds, lambda t: CL.kernel_svm_stages(t, stats, *p)), points)
-        best = max(zip(points, accs), key=lambda pa: pa[1])[0]
-        cv.unpersist()
-        model = CL.fit(train, CL.kernel_svm_stages(train, stats, *best))
-        model.write().overwrite().save(path)
-    model = PipelineModel.load(path)
-    return CL.predict(model, test)
+    if not exists(wh.spark, f"{path}/_SUCCESS"):
+        _train_kernel_svm(rows.where(F.col("split") == "train"), costs, gammas, kernels, folds).write.mode("overwrite").parquet(path)
+    model = wh.spark.read.parquet(path).orderBy("label").collect()  # one row per label
+    stats = {c: (m, s) for c, m, s in zip(PERSON_FEATURES, model[0].means, model[0].deviations)}
+    test = standard_scale(rows.where(F.col("split") == "test"), PERSON_FEATURES, stats)
+    mapped = KM.feature_map(model[0].kernel, model[0].gamma, len(PERSON_FEATURES))
+    predicted = KM.predicted_label([F.col(c) for c in SCALED_FEATURES], mapped, np.array([r.weights for r in model]), [r.label for r in model])
+    return test.select(*PERSON_KEY, "label", predicted.alias("prediction"))
+
+
+def _train_kernel_svm(train: DataFrame, costs, gammas, kernels, folds: int) -> DataFrame:
+    """The setting with the best cross-validated accuracy, fitted on all rows: one row per label."""
+    stats = scaling_stats(train, PERSON_FEATURES)
+    indexer = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc").fit(train)
+    rows = standard_scale(indexer.transform(CL.class_weights(train)), PERSON_FEATURES, stats)
+    rows = CL.stratified_folds(rows, folds).select(*SCALED_FEATURES, "label_idx", "weight", "fold").persist()
+    by_variance = 1.0 / len(PERSON_FEATURES)  # standardised features have variance 1
+    settings = [(k, by_variance if g == "scale" else float(g)) for k in kernels for g in gammas]
+    maps = [KM.feature_map(*s, len(PERSON_FEATURES)) for s in settings]
+    labels = range(len(indexer.labels))
+    searched = KM.fit(rows, SCALED_FEATURES, maps, [
+        KM.Problem(m, c, f, k) for m in range(len(maps)) for c in costs for f in range(folds) for k in labels])
+    accuracy = KM.held_out_accuracy(rows, SCALED_FEATURES, maps, searched)
+    best, cost = max(accuracy, key=accuracy.get)
+    log.info("kernel %s, gamma %.3f, cost %.0f: accuracy %.4f over %d folds", *settings[best], cost, accuracy[best, cost], folds)
+    final = KM.fit(rows, SCALED_FEATURES, maps, [KM.Problem(best, cost, -1, k) for k in labels])
+    rows.unpersist()
+    means, deviations = zip(*((float(m), float(s)) for m, s in (stats[c] for c in PERSON_FEATURES)))
+    return train.sparkSession.createDataFrame(
+        [(*settings[best], cost, list(means), list(deviations), indexer.labels[p.label], w.tolist()) for p, w in final.items()],
+        "kernel string, gamma double, cost double, means array<double>, deviations array<double>, label string, weights array<double>")
 
 
 def stacking(wh: Warehouse, target: str = "category", folds: int = 3) -> DataFrame:

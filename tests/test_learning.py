@@ -168,3 +168,20 @@ def test_rows_with_unknown_features_are_clustered_too(spark):
     assert CU.cluster_cars(cars, ["f_used", "f_price"], k=3).where("category_id is not null").count() == len(rows)
     elbow = {r.k: r.inertia for r in CU.kmeans_elbow(cars, ["f_used", "f_price"], ks=(3, 6)).collect()}
     assert elbow[3] > elbow[6] > 0
+
+
+def test_kernel_machines_learn_what_no_line_can_part(spark):
+    import numpy as np
+
+    from dealerlake.learning import kernel_machine as KM
+
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(600, 2))
+    rows = [(float(a), float(b), float(a * b > 0), 1.0, k % 3) for k, (a, b) in enumerate(x)]
+    df = spark.createDataFrame(rows, "a double, b double, label_idx double, weight double, fold int").repartition(4).cache()
+    maps = [KM.feature_map("rbf", 0.5, 2), KM.feature_map("poly", 0.5, 2)]
+    weights = KM.fit(df, ["a", "b"], maps, [KM.Problem(m, 50.0, f, k) for m in (0, 1) for f in range(3) for k in (0, 1)])
+    accuracy = KM.held_out_accuracy(df, ["a", "b"], maps, weights)
+    assert accuracy[0, 50.0] > 0.9 > accuracy[1, 50.0]  # an odd function can't tell a·b from its sign
+    cubic = maps[1](x)[:, :-1]
+    assert np.allclose(cubic @ cubic.T, (0.5 * x @ x.T) ** 3)
