@@ -8,16 +8,19 @@ reused by later steps until the inputs change (a new warehouse).
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.functions import columns as fn
 from dealerlake.learning import classifiers as CL
 from dealerlake.learning import clustering as CU
+from dealerlake.learning import forest_search as FS
 from dealerlake.learning import kernel_machine as KM
 from dealerlake.learning.features import (
     CAR_FEATURES, PERSON_FEATURES, car_features, customer_features, prospect_features, scaling_stats, standard_scale,
@@ -146,13 +149,20 @@ def tune_random_forest(wh: Warehouse, target: str = "category", grid=TREE_GRID,
     train = CL.stratified_folds(rows.where(F.col("split") == "train"), folds).persist()
     train.count()
 
-    def score(point):
-        trees, depth, leaf = point
-        acc = _cv_accuracy(train, folds, lambda t: [
-            CL.random_forest(num_trees=trees, max_depth=depth or CL.MAX_DEPTH, min_leaf=leaf)])
-        return (trees, depth, leaf, acc)
+    counts, depths = {t for t, _, _ in grid}, {d or CL.MAX_DEPTH for _, d, _ in grid}
 
-    results = _in_parallel(score, list(grid))
+    def fit_and_score(leaf_and_fold):
+        leaf, fold = leaf_and_fold
+        model = CL.fit(train.where(F.col("fold") != fold), [CL.random_forest(max(counts), max(depths), leaf)])
+        path = model_path(wh, f"{name}_leaf{leaf}_fold{fold}")
+        model.write().overwrite().save(path)
+        nodes = wh.spark.read.parquet(f"{path}/stages/2_*/data")
+        return FS.accuracies(nodes, model.stages[0].labels, train.where(F.col("fold") == fold), PERSON_FEATURES, counts, depths)
+
+    leaves = sorted({m for _, _, m in grid})
+    fits = [(m, f) for m in leaves for f in range(folds)]
+    shares = dict(zip(fits, _in_parallel(fit_and_score, fits)))
+    results = [(t, d, m, sum(shares[m, f][t, d or CL.MAX_DEPTH] for f in range(folds)) / folds) for t, d, m in grid]
     best = max(results, key=lambda r: (r[3], -r[0]))
     model = CL.fit(train.drop("fold"), [CL.random_forest(num_trees=best[0], max_depth=best[1] or CL.MAX_DEPTH, min_leaf=best[2])])
     model.write().overwrite().save(model_path(wh, f"tuned_random_forest_{target}"))
@@ -215,57 +225,47 @@ def _train_kernel_svm(train: DataFrame, costs, gammas, kernels, folds: int) -> D
 
 
 def stacking(wh: Warehouse, target: str = "category", folds: int = 3) -> DataFrame:
-    """Out-of-fold class scores of a forest, boosting and extra trees feed a 50-tree forest."""
-    from pyspark.ml.functions import vector_to_array
+    """Out-of-fold class scores of a forest, boosting and extra trees feed a 50-tree forest.
 
+    The three models fitted on all training rows are those of ``random_forest``, ``gradient_boosting``
+    and ``extra_trees``; they are reused when saved."""
     rows = CL.labelled(split_rows(wh), target)
-    train = CL.stratified_folds(rows.where(F.col("split") == "train"), folds).persist()
-    test = rows.where(F.col("split") == "test")
-    bases = {
-        "rf": lambda t: [CL.random_forest()],
-        "gbt": lambda t: [CL.gradient_boosting()],
-        "et": lambda t: [CL.extra_trees()],
-    }
-
-    def scores(model: PipelineModel, df: DataFrame, name: str) -> DataFrame:
-        """Class scores of one base model: probabilities, or softmax of raw one-vs-rest scores."""
-        out = model.transform(df)
+    bases = {"random_forest": CL.random_forest, "gradient_boosting": CL.gradient_boosting, "extra_trees": CL.extra_trees}
+    whole = {name: train_classifier(wh, name, target, lambda _, make=make: [make()])[0] for name, make in bases.items()}
+    meta = _saved(wh, f"stacking_{target}")
+    if meta is None:
+        indexer = whole["random_forest"].stages[0]  # one numbering of the labels for all folds
+        train = CL.stratified_folds(rows.where(F.col("split") == "train"), folds)
+        train = CL.assembled(indexer.transform(train), PERSON_FEATURES).select("label", "label_idx", "features", "fold")
+        train = CL.in_full_tasks(train).persist()
+        train.count()
+        fits = [(f, name) for name in bases for f in range(folds)]
+        models = dict(zip(fits, _in_parallel(lambda p: bases[p[1]]().fit(train.where(F.col("fold") != p[0])), fits, len(fits))))
+        scores = [_stacked(train.where(F.col("fold") == f), [models[f, name] for name in bases]) for f in range(folds)]
+        stacked = reduce(DataFrame.unionByName, scores).select("label", F.col("stack").alias("features")).persist()
+        labels = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
+        PipelineModel([indexer, CL.random_forest(num_trees=50).fit(indexer.transform(stacked)), labels]).write().overwrite().save(
+            model_path(wh, f"stacking_{target}"))
+        stacked.unpersist()
+        train.unpersist()
+        meta = _saved(wh, f"stacking_{target}")
+    test = CL.assembled(rows.where(F.col("split") == "test"), PERSON_FEATURES).select(*PERSON_KEY, "label", "features")
+    scored_rows = _stacked(test, [whole[name].stages[2] for name in bases]).drop("features").withColumnRenamed("stack", "features")
+    forest, labels = meta.stages[1:]
+    return labels.transform(forest.transform(scored_rows)).select(*PERSON_KEY, "label", F.col("predicted").alias("prediction"))
+
+
+def _stacked(rows: DataFrame, models: list) -> DataFrame:
+    """Add ``stack``: the class scores of all models, side by side (softmax where a model has raw scores only)."""
+    kept = rows.columns
+    for n, model in enumerate(models):
+        out = model.transform(rows)
         if "probability" in out.columns:
-            out = out.withColumn(f"_{name}", vector_to_array("probability"))
+            out = out.withColumn(f"_{n}", vector_to_array("probability"))
         else:
-            out = CL.softmax_scores(out, "rawPrediction", f"_{name}")
-        return out.select(*PERSON_KEY, key_text(PERSON_KEY).alias("_k"), "label", f"_{name}")  # a part of the key may be null
-
-    oof = None
-    for f in range(folds):
-        fit_rows = train.where(F.col("fold") != f).drop("fold")
-        held = train.where(F.col("fold") == f).drop("fold")
-        part = None
-        for name, stages in bases.items():
-            s = scores(CL.fit(fit_rows, stages(fit_rows)), held, name)
-            part = s if part is None else part.join(s.select("_k", f"_{name}"), "_k")
-        oof = part if oof is None else oof.unionByName(part, allowMissingColumns=True)
-    full = train.drop("fold")
-    base_models = {name: CL.fit(full, stages(full)) for name, stages in bases.items()}
-    for name, m in base_models.items():
-        m.write().overwrite().save(model_path(wh, f"stacking_{name}_{target}"))
-
-    def meta_input(df: DataFrame) -> DataFrame:
-        return df.select(*PERSON_KEY, "label", *[F.col(f"_{n}") for n in bases]).withColumn(
-            "stack", F.concat(*[F.col(f"_{n}") for n in bases]))
-
-    meta_rows = meta_input(oof)
-    width = len(meta_rows.select("stack").first()["stack"])
-    flat = meta_rows.select("*", *[F.col("stack")[i].alias(f"m{i}") for i in range(width)])
-    meta = CL.fit(flat, [CL.random_forest(num_trees=50)], features=[f"m{i}" for i in range(width)])
-    meta.write().overwrite().save(model_path(wh, f"stacking_meta_{target}"))
-    test_scores = None
-    for name, m in base_models.items():
-        s = scores(m, test, name)
-        test_scores = s if test_scores is None else test_scores.join(s.select("_k", f"_{name}"), "_k")
-    flat_test = meta_input(test_scores).select("*", *[F.col("stack")[i].alias(f"m{i}") for i in range(width)])
-    train.unpersist()
-    return CL.predict(meta, flat_test)
+            out = CL.softmax_scores(out, "rawPrediction", f"_{n}")
+        rows = out.select(*rows.columns, f"_{n}")
+    return rows.select(*kept, array_to_vector(F.concat(*[F.col(f"_{n}") for n in range(len(models))])).alias("stack"))
 
 
 def classification_report(wh: Warehouse, target: str = "category") -> DataFrame:

@@ -185,3 +185,20 @@ def test_kernel_machines_learn_what_no_line_can_part(spark):
     assert accuracy[0, 50.0] > 0.9 > accuracy[1, 50.0]  # an odd function can't tell a·b from its sign
     cubic = maps[1](x)[:, :-1]
     assert np.allclose(cubic @ cubic.T, (0.5 * x @ x.T) ** 3)
+
+
+def test_one_forest_answers_for_smaller_ones(spark, tmp_path):
+    from dealerlake.learning import forest_search as FS
+
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(500, 2))
+    rows = [(k, float(a), float(b), "high" if a + b * b + e > 0.5 else "low") for k, ((a, b), e) in enumerate(zip(x, rng.normal(size=500)))]
+    df = spark.createDataFrame(rows, "id int, a double, b double, label string")
+    train, held = df.where("id < 300"), df.where("id >= 300")
+    model = CL.fit(train, [CL.random_forest(num_trees=20)], ["a", "b"])
+    model.save(str(tmp_path / "forest"))
+    nodes = spark.read.parquet(f"{tmp_path}/forest/stages/2_*/data")
+    got = FS.accuracies(nodes, model.stages[0].labels, held, ["a", "b"], [1, 20], [0, CL.MAX_DEPTH])
+    assert set(got) == {(t, d) for t in (1, 20) for d in (0, CL.MAX_DEPTH)}
+    assert got[20, CL.MAX_DEPTH] == pytest.approx(CL.accuracy(CL.predict(model, held, ["id"])), abs=0.011)  # votes may tie
+    assert got[20, CL.MAX_DEPTH] > got[20, 0]
