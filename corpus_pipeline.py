@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, source folder) and returns a DataFrame; its result is written as
 Parquet and read back as the next stage's ``docs``. All but the last keep the columns of
-``documents``. Rows that share a doc_id are one document from the second stage on.
+``documents``. Rows with equal or null ids are documents of their own in every stage.
 """
 
 from __future__ import annotations
@@ -23,12 +23,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each class of near duplicates."""
+    """One document of each class of near duplicates: the one with the smallest doc_id, then the smallest digest."""
     ship_package(spark)
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(ngram_join.NO_ID)).alias("_key")
     classes = ngram_join.near_duplicates(docs.select("doc_id", "text"), scratch(spark, "pipeline-join"))
-    first = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.coalesce("doc_id", F.lit(ngram_join.NO_ID)).alias("_key")).distinct()
-    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(ngram_join.NO_ID)))
-    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    first = classes.groupBy("class_key").agg(F.min(F.struct(key, F.col("digest").alias("_digest"))).alias("first")).select("first.*")
+    keyed = docs.select("*", key, ngram_join.digests(F.col("text")).alias("_digest"))
+    # Texts with equal digests are of one class, so rows that still agree in both are its repeats.
+    return keyed.join(first, ["_key", "_digest"], "left_semi").dropDuplicates(["_key", "_digest"]).select(*docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -69,6 +69,26 @@ def signatures(text: Column, n: int, bands: int, rows: int) -> Column:
     return of(text)
 
 
+def digests(text: Column, n: int = N_GRAM) -> Column:
+    """Digest as in ``signatures``."""
+
+    @F.arrow_udf("string")
+    def of(texts: pa.Array) -> pa.Array:
+        texts, out = whole(texts), []
+        for a, b in chunks(byte_sizes(texts)):
+            grams, begins = shingle_hashes(*word_hashes(*text_bytes(texts[a:b])), n)
+            some = np.diff(begins) > 0
+            digest = np.zeros((b - a, 2), np.uint64)
+            if some.any():
+                digest[some, 0] = np.add.reduceat(grams, begins[:-1][some])
+                digest[some, 1] = np.add.reduceat(mix(grams + np.uint64(1)), begins[:-1][some])
+            names = digest.astype(">u8").tobytes().hex()
+            out += [names[32 * i : 32 * i + 32] for i in range(b - a)]
+        return pa.array(out, pa.string())
+
+    return of(text)
+
+
 def gram_sets(text: Column, n: int) -> Column:
     """Digest as in ``signatures``, and the distinct n-grams in ascending order."""
 
@@ -128,7 +148,10 @@ def _verify(threshold: float):
 
 
 def near_duplicates(docs: DataFrame, path: str, n: int = N_GRAM, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
-    """``doc_id``, ``digest``, ``class_id`` and ``n_links`` of every row of ``docs`` (doc_id, text). ``path``: a new shared folder."""
+    """``doc_id``, ``digest``, ``class_id``, ``class_key`` and ``n_links`` of every row of ``docs`` (doc_id, text). ``path``: a new shared folder.
+
+    Classes can share a ``class_id`` where ids repeat or are null; ``class_key`` is a class's own.
+    """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("key"), "text")
     docs.select("key", signatures(F.col("text"), n, *choose_bands(threshold, recall)).alias("s")).select("key", "s.*").write.parquet(f"{path}/signed")
     signed = docs.sparkSession.read.parquet(f"{path}/signed")
@@ -159,6 +182,6 @@ def near_duplicates(docs: DataFrame, path: str, n: int = N_GRAM, threshold: floa
     texts = texts.join(links, "node", "left").join(roots, "node", "left").select(
         "node", "first", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "node").alias("root"))
     classes = texts.groupBy("root").agg(F.min("first").alias("class_id"))
-    texts = texts.join(classes, "root").select(F.col("node").alias("digest"), "n_links", "class_id")
+    texts = texts.join(classes, "root").select(F.col("node").alias("digest"), "n_links", "class_id", F.col("root").alias("class_key"))
     known = lambda c: F.when(F.col(c) != NO_ID, F.col(c))
-    return signed.join(texts, "digest").select(known("key").alias("doc_id"), "digest", known("class_id").alias("class_id"), "n_links")
+    return signed.join(texts, "digest").select(known("key").alias("doc_id"), "digest", known("class_id").alias("class_id"), "class_key", "n_links")
