@@ -2,9 +2,11 @@
 
 Base spans are e-mail addresses, IP addresses, card numbers and phone numbers, found per kind from
 left to right without overlaps. Each distinct value is a protected entity. Then the corpus tells
-how much a term near an entity discloses it: with what share of the documents that have the term the
-entity comes along, and by how many bits the term raises the entity's probability. Terms above both
-thresholds, seen with the entity in several different texts, become spans of kind ``term``.
+how much a term (a word of any length outside base spans) discloses an entity: with what share of the
+texts that have the term the entity comes along, and by how many bits the term raises the entity's
+probability. Both are counted over whole texts, copies once. Terms above both thresholds, seen with
+the entity in several different texts, become spans of kind ``term`` at each of their places in every
+text, also where the entity itself is missing.
 
 ``redact`` generalises spans to their kind. Null and empty texts have no spans. Rows with equal
 ids and texts get equal spans; rows with a null id are documents like any other.
@@ -12,6 +14,8 @@ ids and texts get equal spans; rows with a null id are documents like any other.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,20 +26,18 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-TERM = r"\p{L}{4,}"
 KINDS = [*PATTERNS, "term"]
 
-#: Code points on either side of an entity in which terms are looked at.
-REACH = 60
-#: Different texts, share of the term's documents, and bits from which on a term discloses an entity.
+#: Different texts, share of the term's texts, and bits from which on a term discloses an entity.
 LEAST_TEXTS, LEAST_SHARE, LEAST_BITS = 3, 0.5, 6.0
 
 SPANS = "array<struct<start:int, stop:int, value:string>>"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """Start, stop (code points, end exclusive) and value of every match of ``pattern``."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern)
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     steps = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
 
@@ -69,42 +71,47 @@ def base_spans(text: Column) -> Column:
     return F.concat(*map(of_kind, PATTERNS))
 
 
-def term_spans(docs: DataFrame, path: str) -> DataFrame:
-    """Spans of disclosing terms: ``doc_id``, ``text_hash`` and ``terms``, for documents that have any.
-
-    ``docs`` has doc_id, text and ``base`` (as ``base_spans`` gives it); ``path`` is a new shared folder.
-    """
-    near = docs.where(F.size("base") > 0).select("doc_id", F.xxhash64("text").alias("text_hash"), "text", F.explode("base").alias("e"))
-    begin = F.greatest(F.col("e.start") - REACH, F.lit(0))
-    around = F.expr(f"substring(text, greatest(e.start - {REACH}, 0) + 1, e.stop - greatest(e.start - {REACH}, 0) + {REACH})")
-    near = near.select("doc_id", "text_hash", F.concat_ws(":", "e.kind", "e.value").alias("entity"), "e.start", "e.stop", begin.alias("begin"), F.explode(matches(around, TERM)).alias("t"))
-    near = near.select("doc_id", "text_hash", "entity", F.lower("t.value").alias("term"), (F.col("begin") + F.col("t.start")).alias("from"), (F.col("begin") + F.col("t.stop")).alias("to"), "start", "stop")
-    near.where("to <= start or from >= stop").drop("start", "stop").write.parquet(path)
-    near = docs.sparkSession.read.parquet(path)
-
-    # Rows that repeat in a document count once; texts are told apart by their hash.
-    together = near.groupBy("entity", "term", "text_hash").agg(F.count_distinct("doc_id").alias("docs"))
-    together = together.groupBy("entity", "term").agg(F.sum("docs").alias("both"), F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS)
-    entities = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    terms = words.where(F.length("term") >= 4).groupBy("term").agg(F.count("*").alias("with_term"))
-    total = max(docs.count(), 1)
-    bits = F.log2(F.col("both") * float(total) / F.col("with_term") / F.col("with_entity"))
-    telling = together.join(terms, "term").join(entities, "entity").where((F.col("both") >= LEAST_SHARE * F.col("with_term")) & (bits >= LEAST_BITS))
-    found = near.join(telling.select("entity", "term"), ["entity", "term"])
-    span = F.struct(F.lit("term").alias("kind"), F.col("from").alias("start"), F.col("to").alias("stop"), F.col("term").alias("value"))
-    return found.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(span)).alias("terms"))
-
-
-def with_spans(docs: DataFrame, path: str, keep_text: bool = True) -> DataFrame:
-    """``docs`` with ``base`` and ``terms`` spans; without its text if that isn't needed, which saves shuffling it."""
-    docs = docs.withColumn("base", base_spans(F.col("text")))
-    terms = term_spans(docs.select("doc_id", "text", "base"), path)
-    own = docs.withColumn("text_hash", F.xxhash64("text"))
-    own = own if keep_text else own.drop("text")
-    terms = terms.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "terms")
-    joined = own.join(terms, own["doc_id"].eqNullSafe(terms["_id"]) & (own["text_hash"] == terms["_hash"]), "left")
-    return joined.withColumn("terms", F.coalesce("terms", F.array().cast("array<struct<kind:string, start:int, stop:int, value:string>>"))).drop("_id", "_hash", "text_hash")
+def disclosing_terms(texts: DataFrame) -> DataFrame:
+    """``term``, in lower case, of all that disclose an entity. ``texts``: distinct texts as ``id``, ``entities`` and ``words``."""
+    terms = lambda rows: rows.where("words <> ''").select("id", F.explode(F.array_distinct(F.split(F.lower("words"), " "))).alias("term"))
+    total = max(texts.count(), 1)
+    with_term = terms(texts).groupBy("term").agg(F.count("*").alias("with_term"))
+    entities = texts.select("id", F.explode("entities").alias("entity"))
+    with_entity = entities.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    # Neither a single text nor an entity in too many of them can reach the thresholds.
+    entities = entities.join(with_entity.where((F.col("with_entity") > 1) & (F.col("with_entity") * 2**LEAST_BITS <= total)), "entity")
+    most = entities.groupBy("id").agg(F.max("with_entity").alias("most"))
+    # A term in more texts than this can't have the entity in a large enough share of them.
+    rare = lambda most: (F.col("with_term") > 1) & (F.col("with_term") * LEAST_SHARE <= F.col(most))
+    near = terms(texts.join(most.select("id"), "id", "left_semi")).join(with_term, "term").join(most, "id").where(rare("most")).drop("most")
+    both = near.join(entities, "id").where(rare("with_entity")).groupBy("entity", "term", "with_term", "with_entity").agg(F.count("*").alias("both"))
+
+    share, usual = F.col("both") / F.col("with_term"), F.col("with_entity") / F.lit(float(total))
+    bits = F.log2(share / usual)
+    return both.where((F.col("both") >= LEAST_TEXTS) & (share >= LEAST_SHARE) & (bits >= LEAST_BITS)).select("term").distinct()
+
+
+def with_spans(docs: DataFrame, path: str) -> DataFrame:
+    """``docs`` with ``base`` and ``terms`` spans; ``path`` is a new shared folder."""
+    spark, text, id_ = docs.sparkSession, F.coalesce("text", F.lit("")), F.md5(F.col("text").cast("binary"))
+    base = docs.select(id_.alias("id"), text.alias("text"), base_spans(F.col("text")).alias("base"))
+    rest = _replaced(F.col("text"), F.col("base"), lambda s: F.lit(" "))
+    words = F.array_remove(F.array_distinct(F.split(rest, r"[^\p{L}]+")), "")
+    texts = base.select("id", F.array_distinct(F.transform("base", lambda s: F.concat_ws(":", s["kind"], s["value"]))).alias("entities"), F.array_join(words, " ").alias("words"))
+    texts.where("id is not null").dropDuplicates(["id"]).write.parquet(f"{path}/texts")
+    texts = spark.read.parquet(f"{path}/texts")
+    disclosing_terms(texts).write.parquet(f"{path}/terms")
+    found = texts.select("id", F.explode(F.split("words", " ")).alias("word")).withColumn("term", F.lower("word")).join(spark.read.parquet(f"{path}/terms"), "term")
+    found.groupBy("id").agg(F.array_join(F.array_sort(F.collect_set("word")), "|").alias("_words")).write.parquet(f"{path}/found")
+    found = spark.read.parquet(f"{path}/found").withColumnRenamed("id", "_id")
+
+    docs = docs.withColumn("base", base_spans(F.col("text"))).withColumn("_id", id_).join(found, "_id", "left")
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.col("_words"), F.lit(r")(?!\p{L})"))
+    free = lambda t: ~F.exists("base", lambda s: (s["start"] < t["stop"]) & (t["start"] < s["stop"]))
+    terms = F.transform(F.filter(matches(F.col("text"), pattern), free), lambda t: F.struct(
+        F.lit("term").alias("kind"), t["start"].alias("start"), t["stop"].alias("stop"), F.lower(t["value"]).alias("value")))
+    none = F.array().cast("array<struct<kind:string, start:int, stop:int, value:string>>")
+    return docs.withColumn("terms", F.when(F.col("_words").isNotNull(), terms).otherwise(none)).drop("_id", "_words")
 
 
 def listed(spans: Column) -> Column:
@@ -112,15 +119,20 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
 
-def redact(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced by its kind in brackets; of overlapping spans the first to start names the kind."""
+def _replaced(text: Column, spans: Column, mark: Callable[[Column], Column]) -> Column:
+    """``text`` with ``mark`` of every span in its place; of overlapping spans the first to start counts."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
 
     def cut(done: Column, s: Column) -> Column:
         between = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        more = F.when(s["start"] >= done["at"], F.concat(done["out"], between, F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise(done["out"])
+        more = F.when(s["start"] >= done["at"], F.concat(done["out"], between, mark(s))).otherwise(done["out"])
         return F.struct(F.greatest(done["at"], s["stop"]).alias("at"), more.alias("out"))
 
     first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     whole = F.aggregate(ordered, first, cut, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
     return F.when(F.size(spans) > 0, whole).otherwise(text)
+
+
+def redact(text: Column, spans: Column) -> Column:
+    """``text`` with every span replaced by its kind in brackets; of overlapping spans the first to start names the kind."""
+    return _replaced(text, spans, lambda s: F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))

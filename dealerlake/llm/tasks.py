@@ -109,9 +109,9 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Personal data in every document by kind and place, and the terms near it that give it away."""
+    """Personal data in every document by kind and place, and the terms that give it away."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    docs = disclosure.with_spans(docs, scratch(spark, "disclosure"), keep_text=False)
+    docs = disclosure.with_spans(docs, scratch(spark, "disclosure"))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return docs.select(
         "doc_id", *map(count, disclosure.PATTERNS), F.sha2(disclosure.listed(F.col("base")), 256).alias("base_sha256"),
