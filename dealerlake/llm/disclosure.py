@@ -4,9 +4,13 @@ Base spans are e-mail addresses, IP addresses, card numbers and phone numbers, f
 left to right without overlaps. Each distinct value is a protected entity. Then the corpus tells
 how much a term (a word of any length outside base spans) discloses an entity: with what share of the
 texts that have the term the entity comes along, and by how many bits the term raises the entity's
-probability. Both are counted over whole texts, copies once. Terms above both thresholds, seen with
-the entity in several different texts, become spans of kind ``term`` at each of their places in every
-text, also where the entity itself is missing.
+probability. Both are counted over whole texts, copies once. A term above both thresholds discloses
+the entity if chance would hardly bring them together so often, given how many terms are tried; this
+judges rare entities by the same measure as frequent ones. Such a term becomes a span of kind ``term``
+at each of its places in every text, also where the entity itself is missing.
+
+An entity in a single text gets no terms: all words that only this text has go along with it
+equally, so nothing tells a name from the others.
 
 ``redact`` generalises spans to their kind. Null and empty texts have no spans. Rows with equal
 ids and texts get equal spans; rows with a null id are documents like any other.
@@ -28,8 +32,10 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "term"]
 
-#: Different texts, share of the term's texts, and bits from which on a term discloses an entity.
-LEAST_TEXTS, LEAST_SHARE, LEAST_BITS = 3, 0.5, 6.0
+#: Share of the term's texts, and bits, from which on a term discloses an entity.
+LEAST_SHARE, LEAST_BITS = 0.5, 6.0
+#: Terms, in the whole corpus, that may by chance seem to disclose an entity.
+CHANCE = 0.05
 
 SPANS = "array<struct<start:int, stop:int, value:string>>"
 
@@ -88,7 +94,12 @@ def disclosing_terms(texts: DataFrame) -> DataFrame:
 
     share, usual = F.col("both") / F.col("with_term"), F.col("with_entity") / F.lit(float(total))
     bits = F.log2(share / usual)
-    return both.where((F.col("both") >= LEAST_TEXTS) & (share >= LEAST_SHARE) & (bits >= LEAST_BITS)).select("term").distinct()
+    # Chernoff's bound, in bits, on how rarely chance puts the entity into such a share of the term's texts.
+    others = F.when(share < 1, (1 - share) * F.log2((1 - share) / (1 - usual))).otherwise(0.0)
+    surprise = F.col("with_term") * (share * bits + others)
+    telling = both.where((F.col("both") > 1) & (share >= LEAST_SHARE) & (bits >= LEAST_BITS)).withColumn("surprise", surprise)
+    tried = with_term.agg(F.log2(F.count("*") / CHANCE).alias("tried"))
+    return telling.join(F.broadcast(tried), F.col("surprise") >= F.col("tried")).select("term").distinct()
 
 
 def with_spans(docs: DataFrame, path: str) -> DataFrame:

@@ -56,11 +56,11 @@ def test_terms_that_give_an_entity_away(spark, tmp_path):
     assert disclosure.with_spans(df.limit(0), str(tmp_path / "none")).count() == 0
 
 
-def test_a_short_name_is_marked_at_all_its_places(spark, tmp_path):
+def test_a_short_name_of_a_rare_entity_is_marked_at_all_its_places(spark, tmp_path):
     """Names and addresses are made up for the test."""
     rng = random.Random(4)
     fill = lambda n: " ".join(rng.choice("stone river green walks under table every night".split()) for _ in range(n))
-    docs = [(i, fill(30)) for i in range(900)] + [(None, f"Li {fill(40)} li@example.com, {fill(40)} LI.")] + [(None, f"{fill(50)} li@example.com {fill(40)} Li") for _ in range(3)] + [(1, f"{fill(9)} (Li) {fill(9)} Lin Li")]
+    docs = [(i, fill(30)) for i in range(900)] + [(None, f"Li {fill(40)} li@example.com, {fill(40)} LI."), (None, f"{fill(50)} li@example.com {fill(40)} Li"), (1, f"{fill(9)} (Li) {fill(9)} Lin Li")]
     rows = disclosure.with_spans(spark.createDataFrame(docs, "doc_id long, text string"), str(tmp_path / "far")).collect()
     assert len(rows) == len(docs)
     for r in rows:
