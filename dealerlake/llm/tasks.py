@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from ..sources.raw import read_table
 from ..storage import shared_root
-from . import byte_bpe, disclosure, line_quality, ngram_join, phrase_index, quartile_digest, repeated_spans, token_shards, toxicity as toxic_texts
+from . import byte_bpe, collocations, disclosure, embedding_whitening, kd_shards, line_quality, ngram_join, phrase_index, quartile_digest, repeated_spans, token_shards, toxicity as toxic_texts
 from .labelled import held_out, labelled_texts
 from .shipping import ship_package
 
 BYTE_BPE_RANKS, WORD_BPE = "byte_bpe_50k.tiktoken", "word_bpe_49k.json"
 END_ID = 1
 GOOD_SCORE, TOXIC_SCORE = 0.3, 0.5
+SHARDS = 8
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -124,3 +125,21 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
     return found.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding's place on the first eight whitened components, one row for each."""
+    ship_package(spark)
+    found = embedding_whitening.whiten(read_table(spark, source_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A shard and a place in it for every document, so that all shards have nearly the same number of bytes."""
+    dealt = kd_shards.deal(read_table(spark, source_dir, "documents"), scratch(spark, "kd-shards"), shards=SHARDS)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each language's phrases of two to five words whose parts meet most often compared with chance."""
+    return collocations.collocations(documents(spark, source_dir), scratch(spark, "collocations"))
