@@ -32,17 +32,22 @@ from .arrays import byte_sizes, chunks, text_bytes, whole
 #: Bytes of text in a block, about; a longer text is a block of its own.
 BLOCK_BYTES = 4_000_000
 PIECE_ENDS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
-RELATION = "lang string, at binary, phrase binary, phrases array<string>, counts array<long>"
-COLUMNS = ["lang", "at", "phrase", "phrases", "counts"]
-_ARROW = pa.schema([("lang", pa.string()), ("at", pa.binary()), ("phrase", pa.binary()), ("phrases", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
+RELATION = "lang string, steps binary, phrase binary, phrases array<string>, counts array<long>"
+COLUMNS = ["lang", "steps", "phrase", "phrases", "counts"]
+_ARROW = pa.schema([("lang", pa.string()), ("steps", pa.binary()), ("phrase", pa.binary()), ("phrases", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
 
 
 def _block(lang: str, at: np.ndarray, phrase: np.ndarray, phrases: pa.Array) -> pa.RecordBatch:
-    """One row of the relation: sorted places, the number of the phrase at each, and all phrases with their counts."""
+    """One row of the relation: sorted places, the number of the phrase at each, and all phrases with their counts.
+
+    Places are stored as steps from one to the next, and all steps of more than one as two: what counts is
+    whether places are neighbours. Phrase numbers take as few bytes as the largest one needs.
+    """
     counts = np.bincount(phrase, minlength=len(phrases))
+    steps = np.minimum(np.diff(at, prepend=-1), 2).astype(np.uint8)
     one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
     return pa.RecordBatch.from_arrays([
-        pa.array([lang]), pa.array([at.astype(np.int32).tobytes()], pa.binary()), pa.array([phrase.astype(np.int32).tobytes()], pa.binary()),
+        pa.array([lang]), pa.array([steps.tobytes()], pa.binary()), pa.array([phrase.astype(np.min_scalar_type(len(phrases))).tobytes()], pa.binary()),
         one(phrases), one(pa.array(counts, pa.int64()))], schema=_ARROW)
 
 
@@ -109,8 +114,9 @@ def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The next longer relation, from rows of the relation and the numbers of the phrases to keep."""
     for batch in batches:
         for row in range(batch.num_rows):
-            lang, at, phrase, phrases, kept = (batch.column(k)[row] for k in range(5))
-            at, phrase = np.frombuffer(at.as_buffer(), np.int32), np.frombuffer(phrase.as_buffer(), np.int32)
+            lang, steps, phrase, phrases, kept = (batch.column(k)[row] for k in range(5))
+            at = np.cumsum(np.frombuffer(steps.as_buffer(), np.uint8), dtype=np.int32)
+            phrase = np.frombuffer(phrase.as_buffer(), np.min_scalar_type(len(phrases.values)))
             kept = np.sort(kept.values.to_numpy())
             number = np.full(len(phrases.values), -1)
             number[kept] = np.arange(len(kept))
@@ -134,7 +140,7 @@ def frequent_phrases(docs: DataFrame, path: str, least: int, longest: int) -> tu
     store = TableStore(docs.sparkSession, path)
     block = F.monotonically_increasing_id().alias("block")
     relation = store.write("places1", docs.select(F.col("lang").cast("string").alias("lang"), "text").mapInArrow(_words, RELATION).select(block, *COLUMNS))
-    totals = relation.groupBy("lang").agg(F.sum(F.octet_length("at") / 4).cast("long").alias("n"))
+    totals = relation.groupBy("lang").agg(F.sum(F.octet_length("steps")).cast("long").alias("n"))
     found = None
     for words in range(1, longest + 1):
         frequent = _phrases(relation).groupBy("lang", "phrase").agg(F.sum("own").alias("f")).where(F.col("f") >= least)
@@ -142,7 +148,7 @@ def frequent_phrases(docs: DataFrame, path: str, least: int, longest: int) -> tu
         found = frequent if found is None else found.unionByName(frequent)
         if words < longest:
             kept = _phrases(relation).join(frequent, ["lang", "phrase"], "left_semi").groupBy("block").agg(F.collect_list("k").alias("kept"))
-            longer = relation.join(kept, "block").select("lang", "at", "phrase", "phrases", "kept").mapInArrow(_longer, RELATION)
+            longer = relation.join(kept, "block").select("lang", "steps", "phrase", "phrases", "kept").mapInArrow(_longer, RELATION)
             relation = store.write(f"places{words + 1}", longer.select(block, *COLUMNS))
     return found, totals
 
