@@ -93,7 +93,7 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = whole(batch.column(1).filter(pc.equal(langs, lang)))
             held.setdefault(lang, []).append(texts)
             size += texts.nbytes
-        if size >= 4 * BLOCK_BYTES:
+        if size >= 2 * BLOCK_BYTES:
             for lang, texts in held.items():
                 yield from blocks(lang, texts)
             held, size = {}, 0
@@ -111,17 +111,17 @@ def joined(at: np.ndarray, phrase: np.ndarray, phrases: pa.Array) -> tuple[np.nd
 
 
 def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The next longer relation, from rows of the relation and the numbers of the phrases to keep."""
+    """The next longer relation, from rows of language, steps, phrase numbers, number of phrases, and those to keep."""
     for batch in batches:
         for row in range(batch.num_rows):
-            lang, steps, phrase, phrases, kept = (batch.column(k)[row] for k in range(5))
+            lang, steps, phrase, size, kept = (batch.column(k)[row] for k in range(5))
             at = np.cumsum(np.frombuffer(steps.as_buffer(), np.uint8), dtype=np.int32)
-            phrase = np.frombuffer(phrase.as_buffer(), np.min_scalar_type(len(phrases.values)))
-            kept = np.sort(kept.values.to_numpy())
-            number = np.full(len(phrases.values), -1)
-            number[kept] = np.arange(len(kept))
+            phrase = np.frombuffer(phrase.as_buffer(), np.min_scalar_type(size.as_py()))
+            numbers, phrases = kept.values.flatten()
+            number = np.full(size.as_py(), -1, np.int32)
+            number[numbers.to_numpy()] = np.arange(len(numbers), dtype=np.int32)
             phrase = number[phrase]
-            at, phrase, longer = joined(at[phrase >= 0], phrase[phrase >= 0], phrases.values.take(pa.array(kept)))
+            at, phrase, longer = joined(at[phrase >= 0], phrase[phrase >= 0], phrases)
             if len(at):
                 yield _block(lang.as_py(), at, phrase, longer)
 
@@ -147,8 +147,9 @@ def frequent_phrases(docs: DataFrame, path: str, least: int, longest: int) -> tu
         frequent = store.write(f"phrases{words}", frequent.select("lang", F.lit(words).alias("words"), "phrase", "f"))
         found = frequent if found is None else found.unionByName(frequent)
         if words < longest:
-            kept = _phrases(relation).join(frequent, ["lang", "phrase"], "left_semi").groupBy("block").agg(F.collect_list("k").alias("kept"))
-            longer = relation.join(kept, "block").select("lang", "steps", "phrase", "phrases", "kept").mapInArrow(_longer, RELATION)
+            kept = _phrases(relation).join(frequent, ["lang", "phrase"], "left_semi").groupBy("block").agg(F.collect_list(F.struct("k", "phrase")).alias("kept"))
+            places = relation.select("block", "lang", "steps", "phrase", F.size("phrases").alias("size"))
+            longer = places.join(kept, "block").drop("block").mapInArrow(_longer, RELATION)
             relation = store.write(f"places{words + 1}", longer.select(block, *COLUMNS))
     return found, totals
 
