@@ -19,10 +19,12 @@ no phrases. Repeated rows and copies count as often as they stand there.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,23 +34,39 @@ from .arrays import byte_sizes, chunks, text_bytes, whole
 #: Bytes of text in a block, about; a longer text is a block of its own.
 BLOCK_BYTES = 4_000_000
 PIECE_ENDS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
-RELATION = "lang string, steps binary, phrase binary, phrases array<string>, counts array<long>"
-COLUMNS = ["lang", "steps", "phrase", "phrases", "counts"]
-_ARROW = pa.schema([("lang", pa.string()), ("steps", pa.binary()), ("phrase", pa.binary()), ("phrases", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
+#: Each block is one row of places, and a row for each of its phrases.
+RELATION = "block long, lang string, steps binary, numbers binary, size int, k int, phrase string, own long"
+PLACES, PHRASES = ["block", "lang", "steps", "numbers", "size"], ["block", "lang", "k", "phrase", "own"]
+_ARROW = pa.schema([
+    ("block", pa.int64()), ("lang", pa.string()), ("steps", pa.binary()), ("numbers", pa.binary()), ("size", pa.int32()),
+    ("k", pa.int32()), ("phrase", pa.string()), ("own", pa.int64())])
+#: Phrases handed to Spark at a time.
+ROWS = 50_000
 
 
-def _block(lang: str, at: np.ndarray, phrase: np.ndarray, phrases: pa.Array) -> pa.RecordBatch:
-    """One row of the relation: sorted places, the number of the phrase at each, and all phrases with their counts.
+def _block(block: int, lang: str, at: np.ndarray, phrase: np.ndarray, phrases: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The sorted places with the number of the phrase at each, then all phrases (number k) with their counts.
 
     Places are stored as steps from one to the next, and all steps of more than one as two: what counts is
     whether places are neighbours. Phrase numbers take as few bytes as the largest one needs.
     """
-    counts = np.bincount(phrase, minlength=len(phrases))
+
+    def rows(n: int, **columns: pa.Array) -> pa.RecordBatch:
+        columns |= {"block": pa.repeat(pa.scalar(block, pa.int64()), n), "lang": pa.repeat(pa.scalar(lang, pa.string()), n)}
+        return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in _ARROW], schema=_ARROW)
+
     steps = np.minimum(np.diff(at, prepend=-1), 2).astype(np.uint8)
-    one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-    return pa.RecordBatch.from_arrays([
-        pa.array([lang]), pa.array([steps.tobytes()], pa.binary()), pa.array([phrase.astype(np.min_scalar_type(len(phrases))).tobytes()], pa.binary()),
-        one(phrases), one(pa.array(counts, pa.int64()))], schema=_ARROW)
+    numbers = phrase.astype(np.min_scalar_type(len(phrases)))
+    yield rows(1, steps=pa.array([steps.tobytes()], pa.binary()), numbers=pa.array([numbers.tobytes()], pa.binary()), size=pa.array([len(phrases)], pa.int32()))
+    counts = np.bincount(phrase, minlength=len(phrases))
+    for k in range(0, len(phrases), ROWS):
+        own = counts[k : k + ROWS]
+        yield rows(len(own), k=pa.array(np.arange(k, k + len(own)), pa.int32()), phrase=phrases[k : k + ROWS], own=pa.array(own, pa.int64()))
+
+
+def _block_numbers() -> Iterator[int]:
+    """Numbers for the blocks that one task makes, which no other task of its stage has."""
+    return count(TaskContext.get().partitionId() << 32)
 
 
 def word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -77,13 +95,14 @@ def word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The relation of single words, from rows of language and text."""
+    numbers = _block_numbers()
 
     def blocks(lang: str, held: list[pa.Array]) -> Iterator[pa.RecordBatch]:
         texts = pa.concat_arrays(held)
         for a, b in chunks(byte_sizes(texts), BLOCK_BYTES):
             at, word, words = word_places(texts[a:b])
             if len(at):
-                yield _block(lang, at, word, words)
+                yield from _block(next(numbers), lang, at, word, words)
 
     held: dict[str, list[pa.Array]] = {}
     size = 0
@@ -112,6 +131,7 @@ def joined(at: np.ndarray, phrase: np.ndarray, phrases: pa.Array) -> tuple[np.nd
 
 def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The next longer relation, from rows of language, steps, phrase numbers, number of phrases, and those to keep."""
+    blocks = _block_numbers()
     for batch in batches:
         for row in range(batch.num_rows):
             lang, steps, phrase, size, kept = (batch.column(k)[row] for k in range(5))
@@ -123,13 +143,7 @@ def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             phrase = number[phrase]
             at, phrase, longer = joined(at[phrase >= 0], phrase[phrase >= 0], phrases)
             if len(at):
-                yield _block(lang.as_py(), at, phrase, longer)
-
-
-def _phrases(relation: DataFrame) -> DataFrame:
-    """Every block's phrases: block, lang, k (the phrase's number in the block), phrase, own (its count there)."""
-    pairs = relation.select("block", "lang", F.posexplode(F.arrays_zip("phrases", "counts")).alias("k", "p"))
-    return pairs.select("block", "lang", "k", F.col("p.phrases").alias("phrase"), F.col("p.counts").alias("own"))
+                yield from _block(next(blocks), lang.as_py(), at, phrase, longer)
 
 
 def frequent_phrases(docs: DataFrame, path: str, least: int, longest: int) -> tuple[DataFrame, DataFrame]:
@@ -138,19 +152,18 @@ def frequent_phrases(docs: DataFrame, path: str, least: int, longest: int) -> tu
     Returns (lang, words, phrase, f) and (lang, n). ``path`` is a new folder for the relations.
     """
     store = TableStore(docs.sparkSession, path)
-    block = F.monotonically_increasing_id().alias("block")
-    relation = store.write("places1", docs.select(F.col("lang").cast("string").alias("lang"), "text").mapInArrow(_words, RELATION).select(block, *COLUMNS))
-    totals = relation.groupBy("lang").agg(F.sum(F.octet_length("steps")).cast("long").alias("n"))
+    relation = store.write("places1", docs.select(F.col("lang").cast("string").alias("lang"), "text").mapInArrow(_words, RELATION))
+    totals = relation.groupBy("lang").agg(F.sum("own").alias("n"))
     found = None
     for words in range(1, longest + 1):
-        frequent = _phrases(relation).groupBy("lang", "phrase").agg(F.sum("own").alias("f")).where(F.col("f") >= least)
+        phrases = relation.where("k is not null").select(*PHRASES)
+        frequent = phrases.groupBy("lang", "phrase").agg(F.sum("own").alias("f")).where(F.col("f") >= least)
         frequent = store.write(f"phrases{words}", frequent.select("lang", F.lit(words).alias("words"), "phrase", "f"))
         found = frequent if found is None else found.unionByName(frequent)
         if words < longest:
-            kept = _phrases(relation).join(frequent, ["lang", "phrase"], "left_semi").groupBy("block").agg(F.collect_list(F.struct("k", "phrase")).alias("kept"))
-            places = relation.select("block", "lang", "steps", "phrase", F.size("phrases").alias("size"))
-            longer = places.join(kept, "block").drop("block").mapInArrow(_longer, RELATION)
-            relation = store.write(f"places{words + 1}", longer.select(block, *COLUMNS))
+            kept = phrases.join(frequent, ["lang", "phrase"], "left_semi").groupBy("block").agg(F.collect_list(F.struct("k", "phrase")).alias("kept"))
+            places = relation.where("steps is not null").select(*PLACES)
+            relation = store.write(f"places{words + 1}", places.join(kept, "block").drop("block").mapInArrow(_longer, RELATION))
     return found, totals
 
 
@@ -167,8 +180,8 @@ def scored(found: DataFrame, totals: DataFrame) -> DataFrame:
     counts = found.select("lang", "phrase", "f")
     cuts = found.where("words > 1").withColumn("cut", F.explode(F.expr("sequence(1, words - 1)")))
     cuts = cuts.select("lang", "words", "phrase", F.col("f").alias("a"), "cut", _part(F.lit(1), F.col("cut")).alias("left"), _part(F.col("cut") + 1, F.col("words")).alias("right"))
-    for side, count in (("left", "l"), ("right", "r")):
-        cuts = cuts.join(counts.select("lang", F.col("phrase").alias(side), F.col("f").alias(count)), ["lang", side])
+    for side, name in (("left", "l"), ("right", "r")):
+        cuts = cuts.join(counts.select("lang", F.col("phrase").alias(side), F.col("f").alias(name)), ["lang", side])
     cuts = cuts.join(totals, "lang")
     wide = lambda c: F.col(c).cast("decimal(19,0)")
     # Whole-number division of decimals: products may pass 64 bits.
