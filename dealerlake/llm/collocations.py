@@ -40,6 +40,8 @@ PLACES, PHRASES = ["block", "lang", "steps", "numbers", "size"], ["block", "lang
 _ARROW = pa.schema([
     ("block", pa.int64()), ("lang", pa.string()), ("steps", pa.binary()), ("numbers", pa.binary()), ("size", pa.int32()),
     ("k", pa.int32()), ("phrase", pa.string()), ("own", pa.int64())])
+#: Frequent phrases are broadcast up to so many bytes of text, and joined by a shuffle beyond that.
+BROADCAST_BYTES = 8_000_000
 #: Phrases handed to Spark at a time.
 ROWS = 50_000
 
@@ -146,6 +148,12 @@ def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield from _block(next(blocks), lang.as_py(), at, phrase, longer)
 
 
+def _sent_if_small(frequent: DataFrame) -> DataFrame:
+    """The stored phrases, marked for broadcasting if their measured size allows it."""
+    size = frequent.agg(F.sum(F.octet_length("phrase") + F.octet_length("lang") + 16)).first()[0] or 0
+    return F.broadcast(frequent) if size <= BROADCAST_BYTES else frequent
+
+
 def frequent_phrases(docs: DataFrame, path: str, least: int, longest: int) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``longest`` words with at least ``least`` occurrences, and the number of words per language.
 
@@ -161,7 +169,7 @@ def frequent_phrases(docs: DataFrame, path: str, least: int, longest: int) -> tu
         frequent = store.write(f"phrases{words}", frequent.select("lang", F.lit(words).alias("words"), "phrase", "f"))
         found = frequent if found is None else found.unionByName(frequent)
         if words < longest:
-            kept = phrases.join(frequent, ["lang", "phrase"], "left_semi").groupBy("block").agg(F.collect_list(F.struct("k", "phrase")).alias("kept"))
+            kept = phrases.join(_sent_if_small(frequent), ["lang", "phrase"], "left_semi").groupBy("block").agg(F.collect_list(F.struct("k", "phrase")).alias("kept"))
             places = relation.where("steps is not null").select(*PLACES)
             relation = store.write(f"places{words + 1}", places.join(kept, "block").drop("block").mapInArrow(_longer, RELATION))
     return found, totals

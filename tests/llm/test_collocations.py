@@ -45,7 +45,8 @@ def test_equals_brute_force(spark, monkeypatch):
     text = lambda: "".join(rng.choice(words) + rng.choice(ends) for _ in range(rng.randrange(60))) + rng.choice(["", "new york times"])
     rows = [(rng.choice(["en", "en", "fr", None, ""]), text()) for _ in range(150)]
     rows += [("en", None), ("en", ""), (None, " . "), ("fr", "one two three"), *[("de", "always the same words here and there")] * 12]
-    for top in (2000, 7):
+    for top, sent in ((2000, 8_000_000), (7, 0)):
+        monkeypatch.setattr(C, "BROADCAST_BYTES", sent)
         assert mined(spark, rows, least=5, longest=5, top=top) == brute_force(rows, 5, 5, top)
 
 
