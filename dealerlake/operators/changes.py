@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from dealerlake.functions import columns as fn
 from dealerlake.operators import constraints as C
+from dealerlake.operators.timeline import with_previous
 
 MODES = ["insert", "upsert", "update", "delete"]
 CREATES = ["insert", "upsert"]
@@ -144,17 +145,14 @@ def detect_changes(rows: DataFrame, key: Sequence[str], content: Sequence[str],
     ``ledger`` holds ``(_k, _fp, _seq)``: per key, the fingerprint and position
     of the last row already seen. Rows at or before that position were seen
     and are skipped, so rerunning the same rows emits nothing. Returns the
-    emitted rows with ``_k`` and ``_fp``. The previous row is found with
-    ``lag`` over a window partitioned by key and ordered by ``order``.
+    emitted rows with ``_k`` and ``_fp``. A key with very many rows is spread
+    over several tasks (:func:`dealerlake.operators.timeline.with_previous`).
     """
-    from pyspark.sql import Window
-
     df = rows.withColumn("_k", key_text(key)).withColumn("_fp", fingerprint(content))
     if ledger is not None:
         seen = ledger.select("_k", F.col("_fp").alias("_ledger_fp"), F.col("_seq").alias("_ledger_seq"))
         df = df.join(seen, "_k", "left").where(F.col("_ledger_seq").isNull() | (F.col(order) > F.col("_ledger_seq")))
-    prev = F.lag("_fp").over(Window.partitionBy("_k").orderBy(order))
-    df = df.withColumn("_prev", prev)
+    df = with_previous(df, "_k", [order], {"_prev": F.col("_fp")})
     if ledger is not None:
         df = df.withColumn("_prev", F.coalesce(F.col("_prev"), F.col("_ledger_fp"))).drop("_ledger_fp", "_ledger_seq")
     return df.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("_fp"))).drop("_prev")

@@ -33,6 +33,7 @@ RAW_TABLES = {
     "catalog_documents": ["doc_id", *CATALOG_COLUMNS],
     "co2_sheet_rows": ["row_seq", *CO2_COLUMNS],
     "change_messages": ["seq", "subject", "target_table", "table_pk", "body", "published_at"],
+    "sync_messages": ["seq", "landing_file", "subject", "target_table", "table_pk", "body"],
 }
 
 

@@ -86,11 +86,15 @@ def input_signature(spark: SparkSession, paths: list[str]) -> str:
 
 
 class TableStore:
-    """Versioned Parquet tables under one root."""
+    """Versioned Parquet tables under one root.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``upto``, later versions are left out when reading, so that all tables are seen as one job left them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, upto: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.upto = upto
 
     def path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v={version}"
@@ -101,6 +105,8 @@ class TableStore:
             m = _VERSION.match(d)
             if m and exists(self.spark, f"{self.root}/{name}/{d}/_SUCCESS"):
                 found.append(int(m.group(1)))
+        if self.upto is not None:
+            found = [v for v in found if v <= self.upto]
         return sorted(found)
 
     def latest_version(self, name: str) -> int | None:

@@ -204,3 +204,20 @@ def test_text_after_a_json_object_is_a_bad_body(spark):
     rows = [(n, "databus.customer.insert", "customer", "age", b) for n, b in enumerate(bodies)]
     routed = route_changes(spark.createDataFrame(rows, "seq long, subject string, target_table string, table_pk string, body string"))
     assert {r.seq for r in routed.where(F.size("reasons") == 0).collect()} == {0, 1}
+
+
+def test_customers_of_a_rejected_registration_are_skipped(spark):
+    """Made-up messages: one lookup may not insert its car, until the car itself lands with an earlier number."""
+    car = {"brand": "ALPHA", "name": "C1", "power": 100, "length": "long", "seating_capacity": 5, "number_doors": 5, "color": "red", "used": False, "price": 9000}
+    car_key = ",".join(list(car)[:-1])
+    person = {"age": 30, "gender": "M", "debt_rate": 900, "marital_status": "single", "dependent_children": 0, "has_second_car": False}
+    lookup = {"registration_id": "P1", "car_id": {"from": "catalog_car", "match": car, "allowInsert": False, "allowUpdate": True}}
+    first = [
+        (5, "databus.customer_car_registration.upsert", "customer_car_registration", "registration_id", json.dumps(lookup)),
+        (6, "databus.customer.upsert", "customer", ",".join(PERSON), json.dumps(person | {"current_registration_id": "P1"})),
+    ]
+    late = [(1, "databus.catalog_car.insert", "catalog_car", car_key, json.dumps(car))]
+    frame = lambda rows: route_changes(spark.createDataFrame(rows, "seq long, subject string, target_table string, table_pk string, body string"))
+    wh = Warehouse(TableStore(spark, f"{shared_root(spark)}/rejected-lookup"))
+    assert feed.apply_feed(wh, frame(first)).count() == 0
+    assert feed.apply_feed(wh, frame(first + late), frame(late)).first().current_registration_id == "P1"
