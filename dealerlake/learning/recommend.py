@@ -12,15 +12,16 @@ from functools import reduce
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.functions import columns as fn
+from dealerlake.learning import boosting as BO
 from dealerlake.learning import classifiers as CL
 from dealerlake.learning import clustering as CU
 from dealerlake.learning import forest_search as FS
+from dealerlake.learning import forests as FO
 from dealerlake.learning import kernel_machine as KM
 from dealerlake.learning.features import (
     CAR_FEATURES, PERSON_FEATURES, car_features, customer_features, prospect_features, scaling_stats, standard_scale,
@@ -30,9 +31,12 @@ from dealerlake.operators import keys as K
 from dealerlake.operators.changes import key_text
 from dealerlake.plans import views as V
 from dealerlake.plans.warehouse import CAR_KEY, PERSON_KEY, SCHEMAS, Warehouse
+from dealerlake.storage import TableStore
 
 log = logging.getLogger(__name__)
 
+#: Labels of a report that are logged, the most frequent ones.
+REPORTED = 30
 SCALED_FEATURES = [c.replace("f_", "s_", 1) for c in PERSON_FEATURES]
 
 
@@ -96,14 +100,38 @@ def train_classifier(wh: Warehouse, name: str, target: str, stages_for) -> tuple
     return model, predictions
 
 
+#: Fully grown trees as the two forest recommenders grow them.
+FORESTS = {"random_forest": FO.Growth(), "extra_trees": FO.Growth(random_thresholds=True, bootstrap=False)}
+
+
+def forest(wh: Warehouse, name: str, target: str) -> DataFrame:
+    """A forest of FORESTS fitted to the training rows, saved as a table of nodes and reused."""
+    store = TableStore(wh.spark, model_path(wh, f"{name}_{target}"))
+    if not store.has("forest"):
+        train = CL.labelled(split_rows(wh), target).where(F.col("split") == "train")
+        FO.fit(train, PERSON_FEATURES, FORESTS[name], store, "forest")
+    return store.read("forest")
+
+
+def _forest_predictions(wh: Warehouse, name: str, target: str) -> DataFrame:
+    """Person key, label and prediction of the test rows; saved, and logged with the report for every label."""
+    store = TableStore(wh.spark, model_path(wh, f"{name}_{target}"))
+    if not store.has("predictions"):
+        test = CL.labelled(split_rows(wh), target).where(F.col("split") == "test").withColumn("_k", key_text(PERSON_KEY))
+        predicted = FO.predict(forest(wh, name, target), test, ["_k"], PERSON_FEATURES)
+        found = store.write("predictions", test.join(predicted, "_k").select(*PERSON_KEY, "label", "prediction"))
+        log.info("%s, %s: accuracy on test rows %.4f", name, target, CL.accuracy(found))
+        for row in CL.classification_report(found).orderBy(F.desc("support")).limit(REPORTED).collect():
+            log.info("%-30s precision %.3f, recall %.3f, F1 %.3f, support %d", *(row[c] for c in ("class", "precision", "recall", "f1", "support")))
+    return store.read("predictions")
+
+
 def random_forest(wh: Warehouse, target: str = "category") -> DataFrame:
-    _, predictions = train_classifier(wh, "random_forest", target, lambda train: [CL.random_forest()])
-    return predictions
+    return _forest_predictions(wh, "random_forest", target)
 
 
 def extra_trees(wh: Warehouse, target: str = "category") -> DataFrame:
-    _, predictions = train_classifier(wh, "extra_trees", target, lambda train: [CL.extra_trees()])
-    return predictions
+    return _forest_predictions(wh, "extra_trees", target)
 
 
 def gradient_boosting(wh: Warehouse, target: str = "category") -> DataFrame:
@@ -227,45 +255,41 @@ def _train_kernel_svm(train: DataFrame, costs, gammas, kernels, folds: int) -> D
 def stacking(wh: Warehouse, target: str = "category", folds: int = 3) -> DataFrame:
     """Out-of-fold class scores of a forest, boosting and extra trees feed a 50-tree forest.
 
-    The three models fitted on all training rows are those of ``random_forest``, ``gradient_boosting``
-    and ``extra_trees``; they are reused when saved."""
-    rows = CL.labelled(split_rows(wh), target)
-    bases = {"random_forest": CL.random_forest, "gradient_boosting": CL.gradient_boosting, "extra_trees": CL.extra_trees}
-    whole = {name: train_classifier(wh, name, target, lambda _, make=make: [make()])[0] for name, make in bases.items()}
-    meta = _saved(wh, f"stacking_{target}")
-    if meta is None:
-        indexer = whole["random_forest"].stages[0]  # one numbering of the labels for all folds
-        train = CL.stratified_folds(rows.where(F.col("split") == "train"), folds)
-        train = CL.assembled(indexer.transform(train), PERSON_FEATURES).select("label", "label_idx", "features", "fold")
-        train = CL.in_full_tasks(train).persist()
-        train.count()
-        fits = [(f, name) for name in bases for f in range(folds)]
-        models = dict(zip(fits, _in_parallel(lambda p: bases[p[1]]().fit(train.where(F.col("fold") != p[0])), fits, len(fits))))
-        scores = [_stacked(train.where(F.col("fold") == f), [models[f, name] for name in bases]) for f in range(folds)]
-        stacked = reduce(DataFrame.unionByName, scores).select("label", F.col("stack").alias("features")).persist()
-        labels = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-        PipelineModel([indexer, CL.random_forest(num_trees=50).fit(indexer.transform(stacked)), labels]).write().overwrite().save(
-            model_path(wh, f"stacking_{target}"))
-        stacked.unpersist()
-        train.unpersist()
-        meta = _saved(wh, f"stacking_{target}")
-    test = CL.assembled(rows.where(F.col("split") == "test"), PERSON_FEATURES).select(*PERSON_KEY, "label", "features")
-    scored_rows = _stacked(test, [whole[name].stages[2] for name in bases]).drop("features").withColumnRenamed("stack", "features")
-    forest, labels = meta.stages[1:]
-    return labels.transform(forest.transform(scored_rows)).select(*PERSON_KEY, "label", F.col("predicted").alias("prediction"))
-
-
-def _stacked(rows: DataFrame, models: list) -> DataFrame:
-    """Add ``stack``: the class scores of all models, side by side (softmax where a model has raw scores only)."""
-    kept = rows.columns
-    for n, model in enumerate(models):
-        out = model.transform(rows)
-        if "probability" in out.columns:
-            out = out.withColumn(f"_{n}", vector_to_array("probability"))
-        else:
-            out = CL.softmax_scores(out, "rawPrediction", f"_{n}")
-        rows = out.select(*rows.columns, f"_{n}")
-    return rows.select(*kept, array_to_vector(F.concat(*[F.col(f"_{n}") for n in range(len(models))])).alias("stack"))
+    The two forests fitted on all training rows are those of ``random_forest`` and ``extra_trees``; boosting
+    fits all folds and all rows together. The final forest and everything it needs are saved and reused.
+    """
+    store = TableStore(wh.spark, model_path(wh, f"stacking_{target}"))
+    rows = CL.labelled(split_rows(wh), target).withColumn("_k", key_text(PERSON_KEY)).select("_k", *PERSON_KEY, *PERSON_FEATURES, "label", "split")
+    if not store.has("stacked"):
+        train = store.write("train", CL.stratified_folds(rows.where(F.col("split") == "train"), folds))
+        names = [f"{name}_{f}" for name in FORESTS for f in range(folds)]
+        kept_out = lambda n: FO.fit(train.where(F.col("fold") != int(n[-1])), PERSON_FEATURES, FORESTS[n[:-2]], store, n)
+        fits = [lambda n=n: kept_out(n) for n in names] + [lambda: BO.fit(train, PERSON_FEATURES, folds, store, "boosting")]
+        fits += [lambda n=n: forest(wh, n, target) for n in FORESTS]
+        _in_parallel(lambda fit: fit(), fits)
+        scores = []
+        for f in range(folds):
+            out = train.where(F.col("fold") == f)
+            scores += [_side_by_side(out, {n: store.read(f"{n}_{f}") for n in FORESTS}, store.read("boosting"), f)]
+        scores = store.write("scores", reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scores).na.fill(0.0))
+        columns = sorted(c for c in scores.columns if c.startswith("s_"))
+        FO.fit(scores.join(train.select("_k", "label"), "_k"), columns, FO.Growth(trees=50), store, "stacked")
+    columns = sorted(c for c in store.read("scores").columns if c.startswith("s_"))
+    test = rows.where(F.col("split") == "test")
+    scores = _side_by_side(test, {n: forest(wh, n, target) for n in FORESTS}, store.read("boosting"), folds)
+    scores = scores.select("_k", *(F.coalesce(c, F.lit(0.0)).alias(c) if c in scores.columns else F.lit(0.0).alias(c) for c in columns))
+    return FO.predict(store.read("stacked"), scores, ["_k"], columns).join(test, "_k").select(*PERSON_KEY, "label", "prediction")
+
+
+def _side_by_side(rows: DataFrame, forests: dict[str, DataFrame], boosted: DataFrame, part: int) -> DataFrame:
+    """A column for each model and label with the model's score for it, by ``_k``."""
+    found = [FO.label_shares(nodes, rows, ["_k"], PERSON_FEATURES).withColumn("model", F.lit(name)) for name, nodes in forests.items()]
+    found.append(BO.label_shares(boosted, rows, "_k", PERSON_FEATURES, part).withColumn("model", F.lit("boosting")))
+    labels = sorted(r[0] for r in boosted.select("label").distinct().collect())
+    names = {(model, label): f"s_{model}_{n:05d}" for model in (*forests, "boosting") for n, label in enumerate(labels)}
+    scores = reduce(DataFrame.unionByName, found)
+    return scores.groupBy("_k").agg(*(
+        F.coalesce(F.max(F.when((F.col("model") == m) & (F.col("label") == l), F.col("share"))), F.lit(0.0)).alias(c) for (m, l), c in names.items()))
 
 
 def classification_report(wh: Warehouse, target: str = "category") -> DataFrame:
@@ -368,11 +392,9 @@ def scored(wh: Warehouse) -> Warehouse:
     layer = cat.layer("scored")
     if layer.done("score_prospects"):
         return layer
-    car_model, _ = train_classifier(wh, "random_forest", "carmodel", lambda t: [CL.random_forest()])
-    cat_model, _ = train_classifier(wh, "random_forest", "category", lambda t: [CL.random_forest()])
-    prospects = prospect_features(cat.table("customer_marketing")).withColumn("label", F.lit(None).cast("string"))
-    by_model = car_model.transform(prospects).select("id", F.col("predicted").alias("_model"))
-    by_cat = cat_model.transform(prospects).select("id", F.col("predicted").alias("_cat"))
+    prospects = prospect_features(cat.table("customer_marketing"))
+    best = lambda target, name: FO.predict(forest(wh, "random_forest", target), prospects, ["id"], PERSON_FEATURES).withColumnRenamed("prediction", name)
+    by_model, by_cat = best("carmodel", "_model"), best("category", "_cat")
     cars = cat.table("catalog_car").groupBy(fn.concat_label("brand", "name").alias("_model")).agg(F.min("id").alias("catalog_car_id"))
     pred = by_model.join(cars, "_model", "left").join(by_cat, "id").select(
         F.col("id").alias("customer_marketing_id"),

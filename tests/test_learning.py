@@ -25,7 +25,7 @@ def test_kmeans_centres_are_means_of_their_rows(spark, wh):
     model = CU.kmeans(cars, FE.CAR_FEATURES, 4)
     assigned = model.transform(CU.assemble(cars, FE.CAR_FEATURES)).select("cluster", *FE.CAR_FEATURES).toPandas()
     centers = np.array(model.clusterCenters())
-    x = assigned[FE.CAR_FEATURES].to_numpy()
+    x = np.nan_to_num(assigned[FE.CAR_FEATURES].to_numpy(float))  # unknown features count as 0
     nearest = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
     assert (nearest == assigned["cluster"].to_numpy()).all()
     for k in range(len(centers)):
@@ -202,3 +202,41 @@ def test_one_forest_answers_for_smaller_ones(spark, tmp_path):
     assert set(got) == {(t, d) for t in (1, 20) for d in (0, CL.MAX_DEPTH)}
     assert got[20, CL.MAX_DEPTH] == pytest.approx(CL.accuracy(CL.predict(model, held, ["id"])), abs=0.011)  # votes may tie
     assert got[20, CL.MAX_DEPTH] > got[20, 0]
+
+
+@pytest.mark.parametrize("recommender", [RC.random_forest, RC.extra_trees, RC.stacking])
+def test_recommenders_beat_the_most_frequent_label(spark, wh, recommender):
+    found = recommender(wh, "category")
+    test = CL.labelled(RC.split_rows(wh), "category").where(F.col("split") == "test")
+    assert found.select(*PERSON_KEY, "label").exceptAll(test.select(*PERSON_KEY, "label")).count() == 0 and found.count() == test.count()
+    majority = test.groupBy("label").count().orderBy(F.desc("count")).first()["count"] / test.count()
+    assert CL.accuracy(found) > majority
+
+
+def test_every_prospect_is_scored_with_a_car_and_a_category_of_the_warehouse(spark, wh):
+    scored = RC.scored(wh)
+    found = scored.table("prospect_prediction").collect()
+    prospects = FE.prospect_features(scored.table("customer_marketing"))
+    assert sorted(r.customer_marketing_id for r in found) == sorted(r.id for r in prospects.select("id").collect())
+    assert {r.catalog_car_id for r in found} <= {r.id for r in scored.table("catalog_car").collect()}
+    assert {r.catalog_car_category_id for r in found} <= {r.id for r in scored.table("catalog_car_category").collect()}
+
+
+def test_boosting_fits_all_labels_and_leaves_folds_out(spark):
+    from dealerlake.learning import boosting as BO
+    from dealerlake.storage import TableStore, shared_root
+
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(600, 2))
+    label = np.where(x[:, 0] > 0.3, "right", np.where(x[:, 1] > 0, "up", "down"))
+    label[:200] = "only in fold 0"
+    rows = spark.createDataFrame([(k, float(a), float(b), str(l), 0 if k < 200 else 1) for k, ((a, b), l) in enumerate(zip(x, label))], "id int, a double, b double, label string, fold int")
+    store = TableStore(spark, f"{shared_root(spark)}/boosting-test")
+    model = BO.fit(rows.repartition(3), ["a", "b"], 2, store, "model", stages=12)
+    for part, held in ((0, "fold = 1"), (2, "true")):
+        shares = BO.label_shares(model, rows.where(held), "id", ["a", "b"], part).toPandas()
+        assert np.allclose(shares.groupby("id").share.sum(), 1)
+        if part == 0:
+            best = shares.loc[shares.groupby("id").share.idxmax()].set_index("id").label
+            assert (best == label[best.index]).mean() > 0.95
+            assert shares[shares.label == "only in fold 0"].share.max() < 0.2
