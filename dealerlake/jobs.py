@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerlake.plans import cleaning as cl
+from dealerlake.plans import files as FI
+from dealerlake.plans import pages as PG
+from dealerlake.plans import publish as PB
 from dealerlake.plans import reports as R
 from dealerlake.plans import views as V
 from dealerlake.plans.warehouse import (
-    LOAD_SOURCES, Warehouse, brand_co2_average as _brand_co2_average, built_warehouse, car_rules,
+    LOAD_SOURCES, PERSON_KEY, LoadInputs, Warehouse, brand_co2_average as _brand_co2_average, built_warehouse, car_rules,
 )
 from dealerlake.operators import changes as CH
 from dealerlake.operators import constraints as C
@@ -277,3 +280,31 @@ def land_raw_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
     store = _job_store(spark, source_dir, [n for n, _ in DEFAULT_MANIFEST])
     return _land(spark, source_dir, f"{store.root}/landing")
+
+
+# --- files, pages and publishing ----------------------------------------------------------
+
+def _new_folder(spark: SparkSession, name: str) -> str:
+    return f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def load_from_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the raw inputs as files, load a new warehouse from those files alone, and return its customers."""
+    folder = _new_folder(spark, "files")
+    FI.write_files(LoadInputs.from_folder(spark, source_dir), folder)
+    wh = Warehouse(TableStore(spark, f"{folder}/warehouse"))
+    wh.load(FI.read_files(spark, folder))
+    return wh.table("dealer_customer").drop("customer_id")
+
+
+def publish_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned rows of all sources as change messages, in a new change log."""
+    publisher = PB.Publisher(TableStore(spark, _new_folder(spark, "publish")))
+    return PB.publish_sources(LoadInputs.from_folder(spark, source_dir), publisher)
+
+
+def flatten_view_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer view written as pages and read back as one flat table."""
+    path, view = _new_folder(spark, "pages"), V.view_customers(_wh(spark, source_dir))
+    PG.write_pages(view, PERSON_KEY, path)
+    return PG.read_pages(spark, path, view.schema)

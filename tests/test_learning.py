@@ -228,7 +228,7 @@ def test_boosting_fits_all_labels_and_leaves_folds_out(spark):
 
     rng = np.random.default_rng(6)
     x = rng.normal(size=(600, 2))
-    label = np.where(x[:, 0] > 0.3, "right", np.where(x[:, 1] > 0, "up", "down"))
+    label = np.where(x[:, 0] > 0.3, "right", np.where(x[:, 1] > 0, "up", "down")).astype(object)
     label[:200] = "only in fold 0"
     rows = spark.createDataFrame([(k, float(a), float(b), str(l), 0 if k < 200 else 1) for k, ((a, b), l) in enumerate(zip(x, label))], "id int, a double, b double, label string, fold int")
     store = TableStore(spark, f"{shared_root(spark)}/boosting-test")
