@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 
 #: Characters or values handled at a time, which bounds the memory of one batch.
 CHUNK = 2_000_000
+#: Bytes whose words are hashed at a time. The tables of powers, which stay in memory, have as many entries.
+HASH_BYTES = 1_000_000
 #: Pieces remembered by one worker before it starts anew.
 MAX_PIECES = 300_000
 
@@ -135,8 +137,13 @@ def find_words(data: np.ndarray, text_begins: np.ndarray) -> tuple[np.ndarray, n
 
 
 def word_hashes(data: np.ndarray, text_begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and text starts as ``find_words`` gives them."""
-    return find_words(data, text_begins)[2:]
+    """Hashes and text starts as ``find_words`` gives them, made for HASH_BYTES at a time."""
+    hashes, firsts = [np.zeros(0, np.uint64)], []
+    for a, b in chunks(np.diff(text_begins), HASH_BYTES):
+        found = find_words(data[text_begins[a] : text_begins[b]], text_begins[a : b + 1] - text_begins[a])
+        hashes.append(found[2])
+        firsts.append(found[3])
+    return np.concatenate(hashes), joined_firsts(firsts)
 
 
 def shingle_hashes(words: np.ndarray, begins: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
