@@ -25,7 +25,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .arrays import byte_sizes, chunks, gather_runs, mix, whole
@@ -58,7 +58,7 @@ def _tokenizer(path: str):
 
 def _joined_ids(tokenizer, texts: list[str]) -> np.ndarray:
     batches = (tokenizer.encode_batch_fast(texts[k : k + 32], add_special_tokens=False) for k in range(0, len(texts), 32))
-    return np.fromiter(chain.from_iterable(e.ids for batch in batches for e in batch), np.int64)
+    return np.fromiter(chain.from_iterable(e.ids for batch in batches for e in batch), np.int32)
 
 
 def text_ids(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
@@ -84,24 +84,18 @@ def text_ids(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     return ids, np.concatenate([[0], ends])[first - first[0]]
 
 
-def encode(text: Column, tokenizer_path: str, end_id: int) -> Column:
-    """Ids of each whole text and ``end_id``, as little-endian 32-bit integers in one binary value.
+def encoded(texts: pa.Array, tokenizer_path: str, end_id: int) -> list[bytes]:
+    """Ids of each whole text and ``end_id``, as little-endian 32-bit integers. Null texts are empty.
 
     For tokenizers that drop white space before anything else.
     """
-
-    @F.arrow_udf("binary")
-    def ids_of(texts: pa.Array) -> pa.Array:
-        texts = whole(texts)
-        out = []
-        for a, b in chunks(byte_sizes(texts), TEXT_BYTES):
-            ids, cuts = text_ids(texts[a:b], _tokenizer(tokenizer_path))
-            closed = np.insert(ids, cuts[1:], end_id).astype("<u4").tobytes()
-            cuts = (cuts + np.arange(len(cuts))) * 4
-            out += [closed[p:q] for p, q in zip(cuts.tolist(), cuts[1:].tolist())]
-        return pa.array(out, pa.binary())
-
-    return ids_of(text)
+    texts, out = whole(texts), []
+    for a, b in chunks(byte_sizes(texts), TEXT_BYTES):
+        ids, cuts = text_ids(texts[a:b], _tokenizer(tokenizer_path))
+        closed = np.insert(ids, cuts[1:], end_id).astype("<u4").tobytes()
+        cuts = (cuts + np.arange(len(cuts))) * 4
+        out += [closed[p:q] for p, q in zip(cuts.tolist(), cuts[1:].tolist())]
+    return out
 
 
 def _place(keys: np.ndarray, level: int, bits: int) -> np.ndarray:
@@ -170,7 +164,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
         values: list[bytes] = []
         held = 0
         for batch in batches:
-            for key, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for key, value in zip(batch.column(0).to_pylist(), encoded(batch.column(1), tokenizer_path, end_id)):
                 if held >= SHARD_IDS * 4 and key != keys[-1]:
                     yield pa.RecordBatch.from_pylist([_shard(np.array(keys, np.int64), values)], schema)
                     keys, values, held = [], [], 0
@@ -181,7 +175,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
             yield pa.RecordBatch.from_pylist([_shard(np.array(keys, np.int64), values)], schema)
 
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NULL_KEY))).alias("key"), "text")
-    rows = rows.repartitionByRange("key").sortWithinPartitions("key", "text").select("key", encode(F.col("text"), tokenizer_path, end_id))
+    rows = rows.repartitionByRange("key").sortWithinPartitions("key", "text")
     rows.mapInArrow(cut, SHARD).write.mode("error").parquet(path)
 
 
