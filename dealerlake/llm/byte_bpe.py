@@ -30,7 +30,7 @@ from .arrays import RememberedPieces, byte_sizes, chunks, gather_runs, whole
 #: Longest pieces, in bytes, that are merged many at a time.
 SHORT_PIECE = 24
 #: Pieces that a worker remembers before it starts anew.
-MOST_PIECES = 500_000
+MOST_PIECES = 250_000
 BLOCK = 512
 #: In place of the id of a pair that can't be joined.
 NEVER = np.int32(2**31 - 1)
@@ -270,35 +270,44 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
-def encode(text: Column, ranks_path: str) -> Column:
-    """Token ids (array of int) of each whole text, as ranks in the file at ``ranks_path``."""
+def _ids(texts: pa.Array, ranks_path: str) -> pa.Array:
+    texts = whole(texts)
+    ids, offsets = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for a, b in chunks(byte_sizes(texts)):
+        part, begins = codec(ranks_path).encode(texts[a:b])
+        ids.append(part)
+        offsets.append(begins[1:] + offsets[-1][-1])
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(offsets), pa.int32()), pa.array(np.concatenate(ids)))
+
 
-    @F.arrow_udf("array<int>")
-    def ids_of(texts: pa.Array) -> pa.Array:
-        texts = whole(texts)
-        ids, offsets = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for a, b in chunks(byte_sizes(texts)):
-            part, begins = codec(ranks_path).encode(texts[a:b])
-            ids.append(part)
-            offsets.append(begins[1:] + offsets[-1][-1])
-        return pa.ListArray.from_arrays(pa.array(np.concatenate(offsets), pa.int32()), pa.array(np.concatenate(ids)))
+def _bytes(lists: pa.Array, ranks_path: str) -> pa.Array:
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    out = []
+    for a, b in chunks(counts):
+        values, ends = codec(ranks_path).decode(lists[a:b].flatten().to_numpy(zero_copy_only=False))
+        cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts[a:b])])]
+        data = values.tobytes()
+        out.extend(data[p:q] for p, q in zip(cuts.tolist(), cuts[1:].tolist()))
+    return pa.array(out, pa.binary())
 
-    return ids_of(text)
+
+def encode(text: Column, ranks_path: str) -> Column:
+    """Token ids (array of int) of each whole text, as ranks in the file at ``ranks_path``."""
+    return F.arrow_udf(lambda texts: _ids(texts, ranks_path), "array<int>")(text)
 
 
 def decode(ids: Column, ranks_path: str) -> Column:
     """Bytes that the token ids stand for."""
+    return F.arrow_udf(lambda lists: _bytes(lists, ranks_path), "binary")(ids)
+
+
+def round_trip(text: Column, ranks_path: str) -> Column:
+    """The token ``ids`` of each whole text and the ``decoded`` bytes that they stand for, in one step."""
+
+    @F.arrow_udf("struct<ids:array<int>, decoded:binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _ids(texts, ranks_path)
+        return pa.StructArray.from_arrays([ids, _bytes(ids, ranks_path)], ["ids", "decoded"])
 
-    @F.arrow_udf("binary")
-    def bytes_of(lists: pa.Array) -> pa.Array:
-        lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-        counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-        out = []
-        for a, b in chunks(counts):
-            values, ends = codec(ranks_path).decode(lists[a:b].flatten().to_numpy(zero_copy_only=False))
-            cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts[a:b])])]
-            data = values.tobytes()
-            out.extend(data[p:q] for p, q in zip(cuts.tolist(), cuts[1:].tolist()))
-        return pa.array(out, pa.binary())
-
-    return bytes_of(ids)
+    return both(text)

@@ -37,12 +37,12 @@ def documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document, and the bytes that they decode to, as digests."""
-    ranks = tokenizer_file(BYTE_BPE_RANKS)
-    docs = documents(spark, source_dir).select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+    texts = byte_bpe.round_trip(F.col("text"), tokenizer_file(BYTE_BPE_RANKS))
+    docs = documents(spark, source_dir).select("doc_id", texts.alias("bpe"))
     return docs.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        "doc_id", F.size("bpe.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("bpe.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("bpe.decoded", 256).alias("decoded_sha256"),
     )
 
 

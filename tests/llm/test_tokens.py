@@ -34,6 +34,8 @@ def test_byte_bpe_columns(spark, tokenizers):
     path = os.path.join(tokenizers, "byte_bpe_50k.tiktoken")
     df = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(ODD_TEXTS)], "id int, text string, ids string")
     out = df.withColumn("ids", byte_bpe.encode(F.col("text"), path)).withColumn("back", byte_bpe.decode(F.col("ids"), path))
+    both = df.select(byte_bpe.round_trip(F.col("text"), path).alias("r")).select("r.ids", "r.decoded")
+    assert both.exceptAll(out.select("ids", "back")).count() == 0
     rows = out.orderBy("id").collect()
     assert [bytes(r.back).decode() for r in rows] == [t or "" for t in ODD_TEXTS]
     assert out.limit(0).count() == 0
