@@ -60,16 +60,16 @@ class RememberedPieces:
 
     def __init__(self, encode_many: Callable[[list[str]], list[list[int]]], most: int = MAX_PIECES):
         self.encode_many, self.most = encode_many, most
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.seen: dict[str, int] = {}
         self.pool, self.begins = array("i"), array("q", [0])
 
     def ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces, joined, and where each piece's ids end."""
         if len(self.seen) > self.most:
-            self._forget()
+            self.forget()
         if new := list({*pieces} - self.seen.keys()):
             self.seen.update(zip(new, range(len(self.seen), len(self.seen) + len(new))))
             for ids in self.encode_many(new):

@@ -17,6 +17,7 @@ import base64
 import heapq
 import unicodedata
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -292,9 +293,21 @@ def _bytes(lists: pa.Array, ranks_path: str) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
+def _then_forget(results: Iterator[pa.Array], ranks_path: str) -> Iterator[pa.Array]:
+    """``results``, and after the last one free what the worker remembers: its next task may be another job's."""
+    yield from results
+    codec(ranks_path).remembered.forget()
+    pa.default_memory_pool().release_unused()
+
+
 def encode(text: Column, ranks_path: str) -> Column:
     """Token ids (array of int) of each whole text, as ranks in the file at ``ranks_path``."""
-    return F.arrow_udf(lambda texts: _ids(texts, ranks_path), "array<int>")(text)
+
+    @F.arrow_udf("array<int>")
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _then_forget((_ids(texts, ranks_path) for texts in batches), ranks_path)
+
+    return ids_of(text)
 
 
 def decode(ids: Column, ranks_path: str) -> Column:
@@ -305,9 +318,12 @@ def decode(ids: Column, ranks_path: str) -> Column:
 def round_trip(text: Column, ranks_path: str) -> Column:
     """The token ``ids`` of each whole text and the ``decoded`` bytes that they stand for, in one step."""
 
-    @F.arrow_udf("struct<ids:array<int>, decoded:binary>")
-    def both(texts: pa.Array) -> pa.Array:
+    def round_trip_of(texts: pa.Array) -> pa.Array:
         ids = _ids(texts, ranks_path)
         return pa.StructArray.from_arrays([ids, _bytes(ids, ranks_path)], ["ids", "decoded"])
 
+    @F.arrow_udf("struct<ids:array<int>, decoded:binary>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _then_forget(map(round_trip_of, batches), ranks_path)
+
     return both(text)
