@@ -3,7 +3,8 @@
 A word's inputs come from the word itself and from its character pieces: how much more often the
 labelled toxic texts have them than the others, by a cautious estimate that rare words can't
 raise. The network reads each window of words in both directions, pools its states by
-attention, and gives the window a score; a text scores as its worst window. It is trained in numpy on
+attention, and gives the window a score; a text scores as its worst window. Most words have no evidence
+and so the same inputs: windows with equal inputs are scored once. The network is trained in numpy on
 labelled texts: each teaches through the window that scores highest.
 
 Only the text is an input. Null texts and texts without words score as a window without words.
@@ -21,14 +22,14 @@ from pyspark.sql import functions as F
 
 from .arrays import byte_sizes, chunks, find_words, gather_runs, joined_firsts, mix, text_bytes, whole
 
-#: Words in a window, and from one window's start to the next.
-WINDOW, STRIDE = 16, 8
+#: Words in a window (a power of two). A window starts at every word that has as many after it.
+WINDOW = 16
 HIDDEN, INPUTS = 6, 4
 BUCKETS = 2**18
 #: Bytes in a character piece; words are framed so that their first and last letters are known.
 PIECE = 5
 CAUTION = 2.5
-ROUNDS, STEPS, BATCH, RATE = 4, 80, 256, 0.02
+ROUNDS, STEPS, BATCH, RATE = 8, 80, 256, 0.02
 
 
 def word_table(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -71,16 +72,16 @@ class Network:
     weights: dict[str, np.ndarray]
     share: float
 
-    def inputs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Inputs of every word of the texts, and where each text's words begin (one more at the end)."""
+    def inputs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct inputs of words, the number of each word's inputs, and where each text's words begin (one more at the end)."""
         words, pieces, begins, word, firsts = word_table(texts)
         if not len(words):
-            return np.zeros((0, INPUTS), np.float32), firsts
+            return np.zeros((0, INPUTS), np.float32), word, firsts
         found = self.pieces[pieces]
         count = np.diff(np.concatenate([begins, [len(pieces)]]))
         own = np.column_stack([
             self.words[words], np.maximum.reduceat(found, begins), np.add.reduceat(found, begins) / count, np.ones(len(words))])
-        return own.astype(np.float32)[word], firsts
+        return *distinct_rows(own.astype(np.float32), word), firsts
 
     def run(self, x: np.ndarray, keep: bool = False):
         """Scores (before the sigmoid) of windows (window, word, input); with ``keep`` also what training needs."""
@@ -135,26 +136,47 @@ class Network:
             d_h = d_h * z + back @ w["back"].transpose(0, 2, 1)
         return out
 
+    def window_scores(self, table: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """Scores of windows whose words are given as rows of ``table``."""
+        return np.concatenate([np.zeros(0), *(self.run(table[windows[k : k + 8192]]) for k in range(0, len(windows), 8192))])
+
     def scores(self, texts: pa.Array) -> np.ndarray:
-        if not self.weights:
+        if not self.weights or not len(texts):
             return np.full(len(texts), self.share)
-        x, firsts = self.inputs(texts)
-        windows, text = cut_windows(x, firsts)
-        worst = np.full(len(texts), -np.inf)
-        for k in range(0, len(windows), 8192):
-            np.maximum.at(worst, text[k : k + 8192], self.run(windows[k : k + 8192]))
-        return sigmoid(worst).astype(float)
+        inputs, number, firsts = self.inputs(texts)
+        windows, which, begins = cut_windows(number, firsts)
+        return sigmoid(np.maximum.reduceat(self.window_scores(with_filler(inputs), windows)[which], begins[:-1]))
+
+
+def distinct_rows(rows: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``rows`` without repeats, and ``number``, which points at rows, for them."""
+    rows, at = np.unique(rows, axis=0, return_inverse=True)
+    return rows, at.reshape(-1)[number]
+
+
+def with_filler(inputs: np.ndarray) -> np.ndarray:
+    """Inputs by their number in windows: 0 is the place of a missing word."""
+    return np.concatenate([np.zeros((1, INPUTS), np.float32), inputs])
+
 
+def cut_windows(number: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows at all starts: the distinct ones, which of them stands at each start, and where each text's starts begin (one more at the end).
 
-def cut_windows(x: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All overlapping windows of each text's words, and their texts; every text has one at least, filled with zeros."""
-    count = np.maximum(-(-(np.diff(firsts) - WINDOW) // STRIDE) + 1, 1)
-    text = np.repeat(np.arange(len(count)), count)
-    start = firsts[text] + (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)) * STRIDE
-    at = start[:, None] + np.arange(WINDOW)
-    inside = at < firsts[text + 1][:, None]
-    padded = np.concatenate([x, np.zeros((1, INPUTS), np.float32)])
-    return padded[np.where(inside, at, len(x))], text
+    ``number`` tells words with different inputs apart; in windows it is one higher, and 0 fills up texts shorter than a window.
+    """
+    size = np.diff(firsts)
+    room = np.maximum(size, WINDOW)
+    line = np.zeros(room.sum(), np.int64)
+    line[np.arange(len(number)) + np.repeat(np.cumsum(room) - room - firsts[:-1], size)] = number + 1
+    code, width = line, 1
+    while width < WINDOW:  # equal codes are equal runs of ``width`` words
+        code = np.unique(code[:-width] * (code.max(initial=0) + 1) + code[width:], return_inverse=True)[1]
+        width *= 2
+    count = room - WINDOW + 1
+    begins = np.concatenate([[0], np.cumsum(count)])
+    start = np.arange(begins[-1]) + np.repeat(np.cumsum(room) - room - begins[:-1], count)
+    _, at, which = np.unique(code[start], return_index=True, return_inverse=True)
+    return line[start[at][:, None] + np.arange(WINDOW)], which, begins
 
 
 def train(texts: list[str], labels: list[int]) -> Network:
@@ -175,7 +197,11 @@ def train(texts: list[str], labels: list[int]) -> Network:
         in_pieces.append(np.unique(gather_runs(pieces, begins[word], count)[0] * len(y) + np.repeat(text, count)))
     network.words, network.pieces = evidence(np.concatenate(in_words), y), evidence(np.concatenate(in_pieces), y)
     parts = [network.inputs(arrow[a:b]) for a, b in batches]
-    windows, text = cut_windows(np.concatenate([p[0] for p in parts]), joined_firsts([p[1] for p in parts]))
+    before = np.cumsum([0, *(len(p[0]) for p in parts)])
+    inputs, number = distinct_rows(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] + b for p, b in zip(parts, before)]))
+    windows, which, begins = cut_windows(number, joined_firsts([p[2] for p in parts]))
+    text, which = np.divmod(np.unique(np.repeat(np.arange(len(y)), np.diff(begins)) * len(windows) + which), len(windows))
+    table = with_filler(inputs)
 
     rng = np.random.default_rng(3)
     draw = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
@@ -183,19 +209,20 @@ def train(texts: list[str], labels: list[int]) -> Network:
         "into": draw(2, INPUTS, 3 * HIDDEN), "back": draw(2, HIDDEN, 3 * HIDDEN), "bias": np.zeros((2, 1, 3 * HIDDEN), np.float32),
         "heed": draw(2 * HIDDEN), "out": draw(2 * HIDDEN), "base": np.zeros(1, np.float32),
     }
-    score = windows[:, :, :3].sum((1, 2))  # the first windows to learn from are those with the most evidence
+    score = table[:, :3].sum(1)[windows].sum(1)  # the first windows to learn from are those with the most evidence
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items()}
     step = 0
     for turn in range(ROUNDS):
         if turn:
-            score = np.concatenate([network.run(windows[k : k + 8192]) for k in range(0, len(windows), 8192)])
-        worst = np.lexsort((score, text))[np.searchsorted(text, np.arange(len(y)), "right") - 1]
+            score = network.window_scores(table, windows)
+        worst = which[np.lexsort((score[which], text))[np.searchsorted(text, np.arange(len(y)), "right") - 1]]
         for _ in range(STEPS):
             step += 1
+            rate = RATE * (1 - step / (ROUNDS * STEPS + 1))
             some = rng.integers(0, len(y), BATCH)
-            for k, slope in network.slopes(windows[worst[some]], y[some]).items():
+            for k, slope in network.slopes(table[windows[worst[some]]], y[some]).items():
                 first, second = moments[k] = 0.9 * moments[k][0] + 0.1 * slope, 0.99 * moments[k][1] + 0.01 * slope**2
-                w[k] = (w[k] - RATE * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-7)).astype(np.float32)
+                w[k] = (w[k] - rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-7)).astype(np.float32)
     return network
 
 

@@ -84,3 +84,20 @@ def test_labels_of_one_kind_or_none():
     assert line_quality.fit([], []).scores(texts).min() > 0.99
     assert line_quality.fit(["a"], [0]).scores(texts).max() < 0.01
     assert toxicity.train([], []).scores(texts).tolist() == [0, 0]
+
+
+def test_every_window_is_scored():
+    """Each text's score is that of its worst window, cut and scored one by one."""
+    rng, h = np.random.default_rng(5), toxicity.HIDDEN
+    shapes = {"into": (2, toxicity.INPUTS, 3 * h), "back": (2, h, 3 * h), "bias": (2, 1, 3 * h), "heed": (2 * h,), "out": (2 * h,), "base": (1,)}
+    tables = [np.where(rng.random(toxicity.BUCKETS) < 0.3, rng.random(toxicity.BUCKETS), 0).astype(np.float32) for _ in range(2)]
+    net = toxicity.Network(*tables, {k: rng.normal(0, 0.7, s).astype(np.float32) for k, s in shapes.items()}, 0.0)
+    made = random.Random(6)
+    texts = ["", "one", "!?", sentence(made, toxicity.WINDOW), sentence(made, toxicity.WINDOW + 1), "same " * 60] + [sentence(made, made.randint(1, 90)) for _ in range(40)]
+    inputs, number, firsts = net.inputs(pa.array(texts))
+    want = []
+    for a, b in zip(firsts, firsts[1:]):
+        x = np.zeros((max(b - a, toxicity.WINDOW), toxicity.INPUTS), np.float32)
+        x[: b - a] = inputs[number[a:b]]
+        want.append(max(net.run(x[None, k : k + toxicity.WINDOW])[0] for k in range(len(x) - toxicity.WINDOW + 1)))
+    assert np.allclose(net.scores(pa.array(texts)), toxicity.sigmoid(np.array(want)), atol=1e-5)
