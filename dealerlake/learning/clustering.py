@@ -1,4 +1,4 @@
-"""Clustering on MLlib: car categories, customer segments, silhouettes, mixtures,
+"""Clustering on MLlib: car categories, customer segments, silhouettes,
 mean shift and a landmark spectral embedding.
 
 Functions run by ``mapInPandas`` define their numeric helpers inside
@@ -16,7 +16,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import GaussianMixture, KMeans
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -180,11 +180,6 @@ def silhouette(df: DataFrame, cols: Sequence[str], label: str, sample_per_cluste
     return scored.agg(F.avg("s").alias("silhouette"))
 
 
-def gaussian_mixture(train: DataFrame, cols: Sequence[str], k: int = 10, seed: int = 42):
-    """EM Gaussian mixture (MLlib) standing in for a variational mixture of up to k components."""
-    return GaussianMixture(k=k, seed=seed, featuresCol="features", predictionCol="component", maxIter=200).fit(assemble(train, cols))
-
-
 def estimate_bandwidth(df: DataFrame, cols: Sequence[str], quantile: float = 0.3, sample: int = 1000, seed: int = 42) -> float:
     """Mean distance from sampled rows to their ``quantile`` nearest neighbour among the sample."""
     n = df.count()

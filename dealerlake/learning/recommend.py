@@ -23,6 +23,7 @@ from dealerlake.learning import clustering as CU
 from dealerlake.learning import forest_search as FS
 from dealerlake.learning import forests as FO
 from dealerlake.learning import kernel_machine as KM
+from dealerlake.learning import mixture
 from dealerlake.learning.features import (
     CAR_FEATURES, PERSON_FEATURES, car_features, customer_features, prospect_features, scaling_stats, standard_scale,
     train_test_split,
@@ -322,17 +323,17 @@ def silhouette(wh: Warehouse) -> DataFrame:
 
 
 def bayesian_mixture(wh: Warehouse, target: str = "category", k: int = 10) -> DataFrame:
-    """Mixture components mapped to their majority training label, used as a classifier."""
+    """Components of a variational mixture mapped to their majority training label, used as a classifier."""
     rows = CL.labelled(split_rows(wh), target)
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
-    model = CU.gaussian_mixture(train, PERSON_FEATURES, k)
-    assigned = model.transform(CU.assemble(train, PERSON_FEATURES))
+    model = mixture.fit(train, PERSON_FEATURES, k)
+    assigned = model.assign(train)
     votes = assigned.groupBy("component", "label").agg(F.count(F.lit(1)).alias("n"))
     majority = votes.groupBy("component").agg(F.max_by("label", F.struct(F.col("n"), F.col("label"))).alias("prediction"))
-    scored = model.transform(CU.assemble(test, PERSON_FEATURES)).join(majority, "component", "left")
+    scored = model.assign(test).join(majority, "component", "left")
     fallback = train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "label").first()["label"]
-    return scored.select(*PERSON_KEY, F.col("component").cast("int").alias("component"), "label",
+    return scored.select(*PERSON_KEY, "component", "label",
                          F.coalesce("prediction", F.lit(fallback)).alias("prediction"))
 
 

@@ -240,3 +240,11 @@ def test_boosting_fits_all_labels_and_leaves_folds_out(spark):
             best = shares.loc[shares.groupby("id").share.idxmax()].set_index("id").label
             assert (best == label[best.index]).mean() > 0.95
             assert shares[shares.label == "only in fold 0"].share.max() < 0.2
+
+
+def test_mixture_classifies_test_rows_by_training_labels(spark, wh):
+    rows = RC.bayesian_mixture(wh).toPandas()
+    labels = {r["label"] for r in RC.CL.labelled(RC.split_rows(wh), "category").where("split = 'train'").select("label").distinct().collect()}
+    assert len(rows) == RC.CL.labelled(RC.split_rows(wh), "category").where("split = 'test'").count() > 0
+    assert set(rows["prediction"]) <= labels and rows["component"].between(0, 9).all()
+    assert (rows.groupby("component")["prediction"].nunique() == 1).all()
