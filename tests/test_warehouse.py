@@ -102,3 +102,25 @@ def test_constraint_violations_match_rule_by_rule_check(spark):
     got = {r.doc_id: list(r.violations) for r in jobs.constraint_violations(spark, folder).collect()}
     assert got == expected
     assert len(car_rules()) == 16
+
+
+def test_load_cleans_each_line_once(spark, small_dir):
+    inputs = LoadInputs.from_folder(spark, small_dir)
+    lines, seen = inputs.registration_file_rows, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            seen.add(b.num_rows)
+            yield b
+
+    inputs.registration_file_rows = lines.mapInArrow(counted, lines.schema)
+    wh = Warehouse(TableStore(spark, f"{shared_root(spark)}/once-{uuid.uuid4().hex}"))
+    wh.load(inputs)
+    assert seen.value == lines.count()
+    assert wh.table("customer_car_registration").count() > 0
+
+
+def test_rows_get_the_names_of_all_broken_rules_in_order(spark):
+    rules = [C.at_least("small", "x", 5), C.in_range("far", "x", 3, 9), C.not_null("missing", "y")]
+    rows = spark.createDataFrame([(1, None), (4, 1), (6, 1), (None, 1)], "x int, y int")
+    assert [r.reasons for r in C.with_reasons(rows, rules).collect()] == [["far", "missing", "small"], ["small"], [], []]
