@@ -221,3 +221,23 @@ def test_customers_of_a_rejected_registration_are_skipped(spark):
     wh = Warehouse(TableStore(spark, f"{shared_root(spark)}/rejected-lookup"))
     assert feed.apply_feed(wh, frame(first)).count() == 0
     assert feed.apply_feed(wh, frame(first + late), frame(late)).first().current_registration_id == "P1"
+
+
+def test_fold_reads_its_events_a_few_times_only(spark):
+    """Decoding events is the costly part of a feed; the steps of a fold must not multiply it."""
+    from dealerlake.operators.changes import fold_events
+
+    rows = [(1, "insert", "a", "a", 1, True), (2, "update", "a", "a", 2, True), (3, "delete", "b", "b", None, False), (4, "upsert", "b", "b", 5, True)]
+    events = spark.createDataFrame(rows, "seq long, mode string, _k string, k string, v int, _p_v boolean")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            seen.add(b.num_rows)
+            yield b
+
+    events = events.withColumn("_k", F.to_json(F.struct("k")))
+    base = spark.createDataFrame([("b", 9), ("c", 7)], "k string, v int")
+    folded = fold_events(events.mapInArrow(counted, events.schema), ["k"], ["k", "v"], base)
+    assert sorted((r.k, r.v, r["_first"]) for r in folded.collect()) == [("a", 2, 1), ("b", 5, 4), ("c", 7, None)]
+    assert seen.value <= 4 * len(rows)
