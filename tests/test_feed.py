@@ -223,6 +223,23 @@ def test_customers_of_a_rejected_registration_are_skipped(spark):
     assert feed.apply_feed(wh, frame(first + late), frame(late)).first().current_registration_id == "P1"
 
 
+def test_batches_of_a_feed_are_decoded_once_and_may_be_repeated(spark):
+    """Made-up messages: a customer waits for the registration, which lands in the next batch."""
+    car = {"brand": "ALPHA", "name": "C1", "power": 100, "length": "long", "seating_capacity": 5, "number_doors": 5, "color": "red", "used": False, "price": 9000}
+    person = {"age": 30, "gender": "M", "debt_rate": 900, "marital_status": "single", "dependent_children": 0, "has_second_car": False}
+    lookup = {"registration_id": "P1", "car_id": {"from": "catalog_car", "match": car, "allowInsert": True, "allowUpdate": True}}
+    batches = [
+        (2, "databus.customer.upsert", "customer", ",".join(PERSON), json.dumps(person | {"current_registration_id": "P1"})),
+        (1, "databus.customer_car_registration.upsert", "customer_car_registration", "registration_id", json.dumps(lookup)),
+    ]
+    wh = Warehouse(TableStore(spark, f"{shared_root(spark)}/feed-in-batches"))
+    for number, plates in [(0, []), (1, ["P1"]), (1, ["P1"])]:
+        routed = route_changes(spark.createDataFrame([batches[number]], "seq long, subject string, target_table string, table_pk string, body string"))
+        assert [r.current_registration_id for r in feed.apply_feed(wh, routed, batch=number).collect()] == plates
+    kept = lambda name: [(r.batch_id, r.seq) for r in spark.read.parquet(f"{wh.store.root}/feed_log/{name}").collect()]
+    assert kept("events_dealer_customer") == [(0, 2)] and kept("lookups") == [(1, 1)]
+
+
 def test_fold_reads_its_events_a_few_times_only(spark):
     """Decoding events is the costly part of a feed; the steps of a fold must not multiply it."""
     from dealerlake.operators.changes import fold_events
