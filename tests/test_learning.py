@@ -60,6 +60,12 @@ def test_silhouette_matches_exact_computation(spark, wh):
     assert got == pytest.approx(s.mean(), abs=1e-9)
 
 
+def test_silhouette_does_not_depend_on_where_zero_is(spark):
+    near = [(0.0, 0), (1.0, 0), (10.0, 1), (12.0, 1)]
+    score = lambda shift: CU.silhouette(spark.createDataFrame([(x + shift, s) for x, s in near], "x double, s int"), ["x"], "s").first()["silhouette"]
+    assert score(0.0) == pytest.approx(score(1e9), abs=1e-9)
+
+
 def test_sampled_silhouette_is_close(spark, wh):
     rows = RC.cluster_customers(wh).select("segment", *FE.PERSON_FEATURES)
     exact = CU.silhouette(rows, FE.PERSON_FEATURES, "segment").first()["silhouette"]
