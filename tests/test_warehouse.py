@@ -12,6 +12,7 @@ from dealerlake.plans import cleaning as cl
 from dealerlake.plans import reports_reference as RR
 from dealerlake.plans.warehouse import TABLES, LoadInputs, Warehouse, built_warehouse, car_rules
 from dealerlake.operators import constraints as C
+from dealerlake.operators import keys as K
 from dealerlake.sources.raw import read_table
 from dealerlake.storage import TableStore, shared_root
 
@@ -124,3 +125,22 @@ def test_rows_get_the_names_of_all_broken_rules_in_order(spark):
     rules = [C.at_least("small", "x", 5), C.in_range("far", "x", 3, 9), C.not_null("missing", "y")]
     rows = spark.createDataFrame([(1, None), (4, 1), (6, 1), (None, 1)], "x int, y int")
     assert [r.reasons for r in C.with_reasons(rows, rules).collect()] == [["far", "missing", "small"], ["small"], [], []]
+
+
+def test_latest_numbers_are_found_without_sorting_all_rows(spark):
+    rows = spark.createDataFrame([("a", 1, 5), ("a", 3, None), ("a", 2, 7), ("b", 1, 4)], "k string, pos long, v int")
+    latest = K.latest_by_key(rows, ["k"], "pos", ["v"], last="_last")
+    assert sorted(map(tuple, latest.collect())) == [("a", None, 1, 3), ("b", 4, 1, 1)]
+    first = K.first_by_key(rows, ["k"], "pos", ["v"])
+    assert sorted(map(tuple, first.collect())) == [("a", 5, 1), ("b", 4, 1)]
+    for found in (latest, first):
+        assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_prospect_record_is_filtered_by_one_parse(spark):
+    record = '{"age": "%s", "sexe": "M", "taux": "479", "situationFamiliale": "Seul", "nbEnfantsAcharge": "1", "2eme voiture": "false"}'
+    texts = [record % "67", record % "N/D", '{"age": "N/D"}', "N/D"]  # made up for this test
+    cleaned = cl.clean_prospects_records(spark.createDataFrame(list(enumerate(texts)), "seq long, value string"))
+    assert {r.seq: "not_a_complete_record" in r.reasons for r in cleaned.collect()} == {0: False, 2: True, 3: True}
+    condition = next(x for x in cleaned._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in x)
+    assert condition.count("from_json(StructField(age") == 1 and condition.count("from_json(StructField(sexe") == 0
